@@ -9,7 +9,10 @@ vocabulary* or for short query-word arrays, never for a raw token stream.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -195,6 +198,11 @@ def porter_stem(word: str) -> str:
     return w
 
 
+# Ship the stemmer to Python workers with the UDF itself, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def porter_stem_udf(words: pd.Series) -> pd.Series:
     """Porter stems of a column of lower-case words (Arrow batches)."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,17 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The cluster-shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    A local-mode session (one machine, so any folder is shared) with neither set
+    gets a fresh temporary folder; on a cluster the setting is required.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="termgrove-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "

@@ -151,7 +151,7 @@ def import_index(lines: DataFrame, file_col: str = "file", line_col: str = "line
     of one index counts add.  The result is marked normalized.
     """
     p = _parsed(lines, file_col, line_col).where(F.size("pieces") > 0)
-    term0 = F.lower(F.col("pieces")[0])
+    term0 = F.lower(F.get(F.col("pieces"), 0))
     p = p.where(~term0.isin(list(stop_words))).select(
         parent_folder("file").alias("index"),
         fold_plurals(term0).alias("term"),
@@ -190,7 +190,7 @@ def bad_index_items(lines: DataFrame, file_col: str = "file", line_col: str = "l
     empty = p.where(F.size("pieces") == 0).select(
         "file", "line_no", F.lit(0).alias("pos"), F.lit("").alias("item"), F.lit("empty_line").alias("reason"))
     has = p.where(F.size("pieces") > 0)
-    first = F.col("pieces")[0]
+    first = F.get(F.col("pieces"), 0)
     is_stop = F.lower(first).isin(list(stop_words))
     stop = has.where(is_stop).select(
         "file", "line_no", F.lit(0).alias("pos"), first.alias("item"), F.lit("stop_term").alias("reason"))
