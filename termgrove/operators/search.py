@@ -9,15 +9,17 @@ Plan shape, chosen for large query logs and corpora:
 
 1. Queries are reduced to *signatures* (distinct stems with repeat counts, plus
    the phrase).  Equal signatures are scored once, so a popular query that fills a
-   third of the log costs the same as one that occurs once.  The signature id is
-   the smallest query id that carries it, which is exact and deterministic.
-2. Signature terms are joined to the postings on ``term`` (broadcast when a count
-   proves them small) and aggregated per (signature, doc).
+   third of the log costs the same as one that occurs once.  The signature itself
+   is the grouping key, so no id is assigned and joined back.
+2. Signature terms are joined to the postings on ``term`` and aggregated per
+   (signature, doc); adaptive execution picks broadcast or a skew-split
+   sort-merge join from measured sizes.
 3. For top-k, candidates that cannot reach the k-th best score even with the
    phrase bonus are pruned *before* the phrase test, so only a few candidates per
    signature need their document text.
-4. The phrase test joins those candidates to the text scan, broadcasting the
-   candidate side when bounded so the text itself is not shuffled.
+4. The candidates are checkpointed once (they feed both the pruning bound and
+   the pruned set), and the phrase test joins the pruned ones to the document
+   texts, which are lower-cased once before the exchange.
 5. Results are fanned back out to every query id with that signature.
 """
 
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.functions.text import split_white_space
 from termgrove.operators.postings import stemmed_terms
-from termgrove.session import broadcast_if_bounded
+from termgrove.session import checkpoint_table
 
 ALL_TERMS_BONUS = 5
 PHRASE_BONUS = 10
@@ -81,18 +83,16 @@ def analyze_queries(queries: DataFrame, id_col: str = "query_id", text_col: str
 
 
 def signature_groups(sigs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct signatures with an id, and the query-to-signature map.
+    """Distinct signatures and the query-to-signature map.
 
-    Returns ``(groups, members)``: groups has (sig_id, terms, n_terms, phrase_text),
-    members has (query_id, sig_id).  The grouping uses a partial aggregate, so a hot
-    signature is combined map-side; the member join broadcasts the groups when a
-    count proves them small, and otherwise relies on AQE's skew-join splitting.
+    Returns ``(groups, members)``: groups has (sig, n_terms) with one row per
+    distinct signature, members has (query_id, sig).  ``sig`` is the signature
+    itself, struct(terms, phrase_text), so no id has to be assigned and joined
+    back; the distinct is a partial aggregate, so a hot query is combined map-side.
     """
-    groups = sigs.groupBy("terms", "n_terms", "phrase_text").agg(F.min("query_id").alias("sig_id"))
-    members = sigs.select("query_id", "terms", "phrase_text").join(
-        broadcast_if_bounded(groups.select("terms", "phrase_text", "sig_id")),
-        ["terms", "phrase_text"]).select("query_id", "sig_id")
-    return groups.select("sig_id", "terms", "n_terms", "phrase_text"), members
+    keyed = sigs.select("query_id", F.struct("terms", "phrase_text").alias("sig"), "n_terms")
+    groups = keyed.select("sig", "n_terms").distinct()
+    return groups, keyed.select("query_id", "sig")
 
 
 # ---------------------------------------------------------------------------
@@ -100,17 +100,20 @@ def signature_groups(sigs: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------------------
 
 def match_candidates(index: DataFrame, groups: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """OR candidates per signature: (sig_id, doc, tf_sum, matched, all_terms, phrase_text)."""
-    qterms = groups.select("sig_id", F.inline("terms"))
-    joined = index.select("term", doc_col, "tf").join(broadcast_if_bounded(qterms), "term")
-    agg = joined.groupBy("sig_id", doc_col).agg(
+    """OR candidates per signature: (sig, doc, tf_sum, matched, all_terms).
+
+    The query terms meet the postings in one equi-join on ``term``; adaptive
+    execution broadcasts the query side when its measured size is small and
+    otherwise splits skewed (frequent) terms of the sort-merge join.
+    """
+    qterms = groups.select("sig", "n_terms", F.inline("sig.terms"))
+    joined = index.select("term", doc_col, "tf").join(qterms, "term")
+    agg = joined.groupBy("sig", doc_col).agg(
         F.sum(F.col("tf") * F.col("qtf")).cast("bigint").alias("tf_sum"),
         F.count(F.lit(1)).alias("matched"),
+        F.first("n_terms").alias("n_terms"),
     )
-    info = broadcast_if_bounded(groups.select("sig_id", "n_terms", "phrase_text"))
-    return agg.join(info, "sig_id").select(
-        "sig_id", doc_col, "tf_sum", "matched",
-        (F.col("matched") == F.col("n_terms")).alias("all_terms"), "phrase_text")
+    return agg.select("sig", doc_col, "tf_sum", "matched", (F.col("matched") == F.col("n_terms")).alias("all_terms"))
 
 
 def prune_for_top_k(cands: DataFrame, k: int, doc_col: str = "doc",
@@ -120,48 +123,45 @@ def prune_for_top_k(cands: DataFrame, k: int, doc_col: str = "doc",
     Without the phrase, a candidate scores ``lb = tf_sum + all_bonus * all_terms``;
     with it, ``lb + phrase_bonus``.  If that upper bound is below the k-th largest
     lower bound of its signature, k other documents beat it whatever the phrase
-    test says, so it is dropped exactly.
+    test says, so it is dropped exactly.  The k-th bound comes from a window with
+    a rank limit, which Spark evaluates as a partial top-k before its shuffle.
     """
     if phrase_bonus < 0:
         return cands
     lb = F.col("tf_sum") + F.lit(all_bonus) * F.col("all_terms").cast("bigint")
     with_lb = cands.withColumn("lb", lb)
-    w = Window.partitionBy("sig_id").orderBy(F.col("lb").desc())
-    kth = (with_lb.select("sig_id", "lb").withColumn("rn", F.row_number().over(w))
-           .where(F.col("rn") <= k).where(F.col("rn") == k).select("sig_id", F.col("lb").alias("kth_lb")))
-    kept = with_lb.join(kth, "sig_id", "left").where(
+    w = Window.partitionBy("sig").orderBy(F.col("lb").desc())
+    kth = (with_lb.select("sig", "lb").withColumn("rn", F.row_number().over(w))
+           .where(F.col("rn") <= k).where(F.col("rn") == k).select("sig", F.col("lb").alias("kth_lb")))
+    kept = with_lb.join(kth, "sig", "left").where(
         F.col("kth_lb").isNull() | (F.col("lb") + F.lit(phrase_bonus) >= F.col("kth_lb")))
     return kept.drop("lb", "kth_lb")
 
 
-def phrase_hits(cands: DataFrame, texts: DataFrame, doc_col: str = "doc", text_col: str = "text") -> DataFrame:
-    """(sig_id, doc) pairs whose phrase occurs in the lower-cased text of some row of that doc.
-
-    ``texts`` may hold several rows per doc (files sharing a name, or lines of a
-    file); any one containing the phrase is enough.
-    """
-    pairs = cands.select("sig_id", doc_col, "phrase_text")
-    matched = (texts.select(doc_col, text_col)
-               .join(broadcast_if_bounded(pairs), doc_col)
-               .where(F.lower(F.col(text_col)).contains(F.col("phrase_text"))))
-    return matched.select("sig_id", doc_col).distinct()
-
-
 def score_candidates(cands: DataFrame, texts: DataFrame | None, doc_col: str = "doc", text_col: str = "text",
                      all_bonus: int = ALL_TERMS_BONUS, phrase_bonus: int = PHRASE_BONUS) -> DataFrame:
-    """Add phrase and score: (sig_id, doc, tf_sum, all_terms, phrase, score)."""
+    """Add the phrase test and the score: (sig, doc, tf_sum, all_terms, phrase, score).
+
+    ``texts`` may hold several rows per doc (files sharing a name, or the lines of
+    a file); the phrase counts when any of them contains it.  Texts are lower-cased
+    once, before the exchange on ``doc``; the per-(sig, doc) aggregate that follows
+    reuses that partitioning, so the phrase test costs a single shuffle.
+    """
     if texts is None:
         scored = cands.withColumn("phrase", F.lit(False))
     else:
-        hits = phrase_hits(cands, texts, doc_col, text_col).withColumn("hit", F.lit(True))
-        scored = cands.join(hits, ["sig_id", doc_col], "left").withColumn(
-            "phrase", F.coalesce(F.col("hit"), F.lit(False)))
+        lowered = texts.select(F.col(doc_col), F.lower(F.col(text_col)).alias("lowered"))
+        joined = cands.join(lowered, doc_col, "left")
+        hit = F.coalesce(F.col("lowered").contains(F.col("sig.phrase_text")), F.lit(False))
+        scored = joined.groupBy(doc_col, "sig").agg(
+            F.first("tf_sum").alias("tf_sum"), F.first("all_terms").alias("all_terms"),
+            F.bool_or(hit).alias("phrase"))
     score = (F.col("tf_sum") + F.lit(all_bonus) * F.col("all_terms").cast("bigint")
              + F.lit(phrase_bonus) * F.col("phrase").cast("bigint"))
-    return scored.select("sig_id", doc_col, "tf_sum", "all_terms", "phrase", score.cast("bigint").alias("score"))
+    return scored.select("sig", doc_col, "tf_sum", "all_terms", "phrase", score.cast("bigint").alias("score"))
 
 
-def rank_within(scored: DataFrame, k: int | None, doc_col: str = "doc", key: str = "sig_id") -> DataFrame:
+def rank_within(scored: DataFrame, k: int | None, doc_col: str = "doc", key: str = "sig") -> DataFrame:
     """Add ``rank`` by score descending, then doc ascending; keep ranks 1..k when k is set."""
     w = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col(doc_col).asc())
     ranked = scored.withColumn("rank", F.row_number().over(w))
@@ -172,7 +172,7 @@ def rank_within(scored: DataFrame, k: int | None, doc_col: str = "doc", key: str
 
 def fan_out(per_signature: DataFrame, members: DataFrame) -> DataFrame:
     """Give every query id the rows of its signature."""
-    return members.join(broadcast_if_bounded(per_signature), "sig_id").drop("sig_id")
+    return members.join(per_signature, "sig").drop("sig")
 
 
 # ---------------------------------------------------------------------------
@@ -189,8 +189,9 @@ def search_top_k(index: DataFrame, texts: DataFrame | None, queries: DataFrame,
     """Top-k ranked documents per query: (query_id, doc, tf_sum, all_terms, phrase, score, rank)."""
     sigs = query_signatures(queries, id_col, query_col, stemmer, keep_stop_words_in_phrase)
     groups, members = signature_groups(sigs)
-    cands = prune_for_top_k(match_candidates(index, groups, doc_col), k, doc_col)
-    ranked = rank_within(score_candidates(cands, texts, doc_col, text_col), k, doc_col)
+    cands = checkpoint_table(match_candidates(index, groups, doc_col))
+    pruned = prune_for_top_k(cands, k, doc_col)
+    ranked = rank_within(score_candidates(pruned, texts, doc_col, text_col), k, doc_col)
     out = fan_out(ranked, members)
     return out.select("query_id", doc_col, "tf_sum", "all_terms", "phrase", "score",
                       F.col("rank").cast("int").alias("rank"))
@@ -211,7 +212,7 @@ def match_all(index: DataFrame, queries: DataFrame, stemmer: str = "plural", doc
     """Boolean AND: (query_id, doc) for every document holding all distinct stems of the query."""
     sigs = query_signatures(queries, id_col, query_col, stemmer)
     groups, members = signature_groups(sigs)
-    cands = match_candidates(index, groups, doc_col).where("all_terms").select("sig_id", doc_col)
+    cands = match_candidates(index, groups, doc_col).where("all_terms").select("sig", doc_col)
     return fan_out(cands, members).select("query_id", doc_col)
 
 
@@ -227,7 +228,7 @@ def search_request(index: DataFrame | None, texts: DataFrame | None, query: str,
     queries = spark.createDataFrame([(0, query)], "query_id bigint, query string")
     sigs = query_signatures(queries)
     groups, _ = signature_groups(sigs)
-    cands = match_candidates(index, groups, doc_col)
+    cands = checkpoint_table(match_candidates(index, groups, doc_col))
     pruned = prune_for_top_k(cands, k, doc_col)
     needed = pruned.unionByName(cands.where("all_terms")).distinct()
     ranked = rank_within(score_candidates(needed, texts, doc_col, text_col), None, doc_col)

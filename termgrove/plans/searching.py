@@ -94,10 +94,9 @@ def zero_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     index = corpus_index(spark, data_dir, STEMMED, normalize=True)
     sigs = S.query_signatures(log)
     groups, members = S.signature_groups(sigs)
-    terms = groups.select("sig_id", F.inline("terms")).select("sig_id", "term")
-    answered = terms.join(index.select("term").distinct(), "term", "left_semi").select("sig_id").distinct()
-    unanswered = groups.select("sig_id").join(answered, "sig_id", "left_anti")
-    no_match = members.join(unanswered, "sig_id").select("query_id", F.lit("no_match").alias("reason"))
+    terms = groups.select("sig", F.inline("sig.terms")).select("sig", "term")
+    answered = terms.join(index.select("term").distinct(), "term", "left_semi").select("sig").distinct()
+    no_match = members.join(answered, "sig", "left_anti").select("query_id", F.lit("no_match").alias("reason"))
     return blank.unionByName(only_stop).unionByName(no_match)
 
 

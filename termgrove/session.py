@@ -55,9 +55,13 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFram
     return F.broadcast(df) if n <= limit else df
 
 
-def checkpoint_table(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the shared folder (never a local one)."""
+def checkpoint_table(df: DataFrame, job: str = "checkpoint") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet in the shared folder and reading it back.
+
+    Used where one intermediate result feeds several later steps, so it is computed
+    once; the copy survives the loss of executors (never a local checkpoint).
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
-    return df.checkpoint(eager=True)
+    path = new_work_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
