@@ -172,6 +172,20 @@ def write_postings(postings: DataFrame, path: str, doc_col: str = "doc", partiti
      .write.mode("overwrite").parquet(path))
 
 
+def store_postings(postings: DataFrame, job: str, doc_col: str = "doc") -> DataFrame:
+    """Write postings clustered by term to a fresh folder in the shared work area and read them back.
+
+    The normalized mark survives the round trip.
+    """
+    from termgrove.session import new_work_dir
+
+    spark = postings.sparkSession
+    path = new_work_dir(spark, job)
+    write_postings(postings, path, doc_col=doc_col)
+    stored = spark.read.parquet(path)
+    return mark_normalized(stored) if is_normalized(postings) else stored
+
+
 def stemmed_terms(words, stemmer: str = "plural") -> Column:
     """Stem every element of an array column of words (lower-cased first)."""
     lowered = F.transform(col_of(words), lambda w: F.lower(w))

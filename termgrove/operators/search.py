@@ -9,8 +9,8 @@ Plan shape, chosen for large query logs and corpora:
 
 1. Queries are reduced to *signatures* (distinct stems with repeat counts, plus
    the phrase).  Equal signatures are scored once, so a popular query that fills a
-   third of the log costs the same as one that occurs once.  The signature itself
-   is the grouping key, so no id is assigned and joined back.
+   third of the log costs the same as one that occurs once.  A signature's id is
+   the smallest query id carrying it, so later joins key on one long.
 2. Signature terms are joined to the postings on ``term`` and aggregated per
    (signature, doc); adaptive execution picks broadcast or a skew-split
    sort-merge join from measured sizes.
@@ -83,16 +83,22 @@ def analyze_queries(queries: DataFrame, id_col: str = "query_id", text_col: str
 
 
 def signature_groups(sigs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct signatures and the query-to-signature map.
-
-    Returns ``(groups, members)``: groups has (sig, n_terms) with one row per
-    distinct signature, members has (query_id, sig).  ``sig`` is the signature
-    itself, struct(terms, phrase_text), so no id has to be assigned and joined
-    back; the distinct is a partial aggregate, so a hot query is combined map-side.
+    """Distinct signatures with an id, and the query-to-signature map.
+
+    Returns ``(groups, members)``: groups has (sig_id, terms, n_terms, phrase_text),
+    one row per distinct signature, with ``sig_id`` the smallest query id carrying
+    it (exact and deterministic); members has (query_id, sig_id).  The grouping is
+    a partial aggregate, so a hot query is combined map-side, and the groups are
+    written once because both the term join and the member map read them.  The
+    later joins and aggregates then key on one long instead of the signature.
     """
     keyed = sigs.select("query_id", F.struct("terms", "phrase_text").alias("sig"), "n_terms")
-    groups = keyed.select("sig", "n_terms").distinct()
-    return groups, keyed.select("query_id", "sig")
+    groups = checkpoint_table(
+        keyed.groupBy("sig").agg(F.min("query_id").alias("sig_id"), F.first("n_terms").alias("n_terms")),
+        "signatures")
+    members = keyed.join(groups.select("sig", "sig_id"), "sig").select("query_id", "sig_id")
+    return (groups.select("sig_id", F.col("sig.terms").alias("terms"), "n_terms",
+                          F.col("sig.phrase_text").alias("phrase_text")), members)
 
 
 # ---------------------------------------------------------------------------
@@ -100,20 +106,21 @@ def signature_groups(sigs: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---------------------------------------------------------------------------
 
 def match_candidates(index: DataFrame, groups: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """OR candidates per signature: (sig, doc, tf_sum, matched, all_terms).
+    """OR candidates per signature: (sig_id, doc, tf_sum, matched, all_terms).
 
     The query terms meet the postings in one equi-join on ``term``; adaptive
     execution broadcasts the query side when its measured size is small and
     otherwise splits skewed (frequent) terms of the sort-merge join.
     """
-    qterms = groups.select("sig", "n_terms", F.inline("sig.terms"))
+    qterms = groups.select("sig_id", "n_terms", F.inline("terms"))
     joined = index.select("term", doc_col, "tf").join(qterms, "term")
-    agg = joined.groupBy("sig", doc_col).agg(
+    agg = joined.groupBy("sig_id", doc_col).agg(
         F.sum(F.col("tf") * F.col("qtf")).cast("bigint").alias("tf_sum"),
         F.count(F.lit(1)).alias("matched"),
         F.first("n_terms").alias("n_terms"),
     )
-    return agg.select("sig", doc_col, "tf_sum", "matched", (F.col("matched") == F.col("n_terms")).alias("all_terms"))
+    return agg.select("sig_id", doc_col, "tf_sum", "matched",
+                      (F.col("matched") == F.col("n_terms")).alias("all_terms"))
 
 
 def prune_for_top_k(cands: DataFrame, k: int, doc_col: str = "doc",
@@ -130,38 +137,40 @@ def prune_for_top_k(cands: DataFrame, k: int, doc_col: str = "doc",
         return cands
     lb = F.col("tf_sum") + F.lit(all_bonus) * F.col("all_terms").cast("bigint")
     with_lb = cands.withColumn("lb", lb)
-    w = Window.partitionBy("sig").orderBy(F.col("lb").desc())
-    kth = (with_lb.select("sig", "lb").withColumn("rn", F.row_number().over(w))
-           .where(F.col("rn") <= k).where(F.col("rn") == k).select("sig", F.col("lb").alias("kth_lb")))
-    kept = with_lb.join(kth, "sig", "left").where(
+    w = Window.partitionBy("sig_id").orderBy(F.col("lb").desc())
+    kth = (with_lb.select("sig_id", "lb").withColumn("rn", F.row_number().over(w))
+           .where(F.col("rn") <= k).where(F.col("rn") == k).select("sig_id", F.col("lb").alias("kth_lb")))
+    kept = with_lb.join(kth, "sig_id", "left").where(
         F.col("kth_lb").isNull() | (F.col("lb") + F.lit(phrase_bonus) >= F.col("kth_lb")))
     return kept.drop("lb", "kth_lb")
 
 
-def score_candidates(cands: DataFrame, texts: DataFrame | None, doc_col: str = "doc", text_col: str = "text",
-                     all_bonus: int = ALL_TERMS_BONUS, phrase_bonus: int = PHRASE_BONUS) -> DataFrame:
-    """Add the phrase test and the score: (sig, doc, tf_sum, all_terms, phrase, score).
+def score_candidates(cands: DataFrame, groups: DataFrame, texts: DataFrame | None, doc_col: str = "doc",
+                     text_col: str = "text", all_bonus: int = ALL_TERMS_BONUS,
+                     phrase_bonus: int = PHRASE_BONUS) -> DataFrame:
+    """Add the phrase test and the score: (sig_id, doc, tf_sum, all_terms, phrase, score).
 
     ``texts`` may hold several rows per doc (files sharing a name, or the lines of
     a file); the phrase counts when any of them contains it.  Texts are lower-cased
-    once, before the exchange on ``doc``; the per-(sig, doc) aggregate that follows
-    reuses that partitioning, so the phrase test costs a single shuffle.
+    once, before the exchange on ``doc``; the per-(sig_id, doc) aggregate that
+    follows reuses that partitioning, so the phrase test costs a single shuffle.
     """
     if texts is None:
         scored = cands.withColumn("phrase", F.lit(False))
     else:
+        with_phrase = cands.join(groups.select("sig_id", "phrase_text"), "sig_id")
         lowered = texts.select(F.col(doc_col), F.lower(F.col(text_col)).alias("lowered"))
-        joined = cands.join(lowered, doc_col, "left")
-        hit = F.coalesce(F.col("lowered").contains(F.col("sig.phrase_text")), F.lit(False))
-        scored = joined.groupBy(doc_col, "sig").agg(
+        joined = with_phrase.join(lowered, doc_col, "left")
+        hit = F.coalesce(F.col("lowered").contains(F.col("phrase_text")), F.lit(False))
+        scored = joined.groupBy(doc_col, "sig_id").agg(
             F.first("tf_sum").alias("tf_sum"), F.first("all_terms").alias("all_terms"),
             F.bool_or(hit).alias("phrase"))
     score = (F.col("tf_sum") + F.lit(all_bonus) * F.col("all_terms").cast("bigint")
              + F.lit(phrase_bonus) * F.col("phrase").cast("bigint"))
-    return scored.select("sig", doc_col, "tf_sum", "all_terms", "phrase", score.cast("bigint").alias("score"))
+    return scored.select("sig_id", doc_col, "tf_sum", "all_terms", "phrase", score.cast("bigint").alias("score"))
 
 
-def rank_within(scored: DataFrame, k: int | None, doc_col: str = "doc", key: str = "sig") -> DataFrame:
+def rank_within(scored: DataFrame, k: int | None, doc_col: str = "doc", key: str = "sig_id") -> DataFrame:
     """Add ``rank`` by score descending, then doc ascending; keep ranks 1..k when k is set."""
     w = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col(doc_col).asc())
     ranked = scored.withColumn("rank", F.row_number().over(w))
@@ -172,7 +181,7 @@ def rank_within(scored: DataFrame, k: int | None, doc_col: str = "doc", key: str
 
 def fan_out(per_signature: DataFrame, members: DataFrame) -> DataFrame:
     """Give every query id the rows of its signature."""
-    return members.join(per_signature, "sig").drop("sig")
+    return members.join(per_signature, "sig_id").drop("sig_id")
 
 
 # ---------------------------------------------------------------------------
@@ -191,7 +200,7 @@ def search_top_k(index: DataFrame, texts: DataFrame | None, queries: DataFrame,
     groups, members = signature_groups(sigs)
     cands = checkpoint_table(match_candidates(index, groups, doc_col))
     pruned = prune_for_top_k(cands, k, doc_col)
-    ranked = rank_within(score_candidates(pruned, texts, doc_col, text_col), k, doc_col)
+    ranked = rank_within(score_candidates(pruned, groups, texts, doc_col, text_col), k, doc_col)
     out = fan_out(ranked, members)
     return out.select("query_id", doc_col, "tf_sum", "all_terms", "phrase", "score",
                       F.col("rank").cast("int").alias("rank"))
@@ -203,7 +212,7 @@ def score_documents(index: DataFrame, texts: DataFrame | None, queries: DataFram
     """Every OR candidate of every query with its score, uncut."""
     sigs = query_signatures(queries, id_col, query_col, stemmer)
     groups, members = signature_groups(sigs)
-    scored = score_candidates(match_candidates(index, groups, doc_col), texts, doc_col, text_col)
+    scored = score_candidates(match_candidates(index, groups, doc_col), groups, texts, doc_col, text_col)
     return fan_out(scored, members).select("query_id", doc_col, "tf_sum", "all_terms", "phrase", "score")
 
 
@@ -212,7 +221,7 @@ def match_all(index: DataFrame, queries: DataFrame, stemmer: str = "plural", doc
     """Boolean AND: (query_id, doc) for every document holding all distinct stems of the query."""
     sigs = query_signatures(queries, id_col, query_col, stemmer)
     groups, members = signature_groups(sigs)
-    cands = match_candidates(index, groups, doc_col).where("all_terms").select("sig", doc_col)
+    cands = match_candidates(index, groups, doc_col).where("all_terms").select("sig_id", doc_col)
     return fan_out(cands, members).select("query_id", doc_col)
 
 
@@ -231,7 +240,7 @@ def search_request(index: DataFrame | None, texts: DataFrame | None, query: str,
     cands = checkpoint_table(match_candidates(index, groups, doc_col))
     pruned = prune_for_top_k(cands, k, doc_col)
     needed = pruned.unionByName(cands.where("all_terms")).distinct()
-    ranked = rank_within(score_candidates(needed, texts, doc_col, text_col), None, doc_col)
+    ranked = rank_within(score_candidates(needed, groups, texts, doc_col, text_col), None, doc_col)
     out = ranked.where((F.col("rank") <= k) | F.col("all_terms"))
     return out.select(
         doc_col,

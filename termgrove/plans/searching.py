@@ -8,13 +8,25 @@ from pyspark.sql import functions as F
 from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.functions.text import split_white_space
 from termgrove.operators import search as S
-from termgrove.operators.postings import PORTER, STEMMED, build_index
-from termgrove.plans.common import corpus_index, current_docs, dump_lines
+from termgrove.operators.postings import PORTER, STEMMED, Profile, build_index, store_postings
+from termgrove.plans.common import current_docs, dump_lines
 from termgrove.session import new_work_dir
 from termgrove.sources.index_text import import_index
 from termgrove.sources.tables import read_table
 
 
+def search_index(spark: SparkSession, data_dir: str, docs: DataFrame | None = None,
+                 profile: Profile = STEMMED) -> DataFrame:
+    """The searchable (normalized) index of the current corpus, written as a table clustered by term.
+
+    An index is built once and searched many times: storing it range-partitioned
+    and sorted by term lets every search read it in parallel with term filters
+    reaching the scan, instead of re-running the build inside each search plan.
+    """
+    built = build_index(current_docs(spark, data_dir) if docs is None else docs, profile, normalize=True)
+    return store_postings(built, f"search_index_{profile.name}")
+
+
 def _search_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_log").select("query_id", "query")
 
@@ -25,7 +37,7 @@ def search_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     The results are written as a table and read back.
     """
     docs = current_docs(spark, data_dir)
-    index = corpus_index(spark, data_dir, STEMMED, normalize=True, docs=docs)
+    index = search_index(spark, data_dir, docs=docs)
     hits = S.search_top_k(index, docs.select("doc", "text"), _search_log(spark, data_dir), k=5)
     out = new_work_dir(spark, "search_top5")
     hits.write.mode("overwrite").parquet(out)
@@ -35,7 +47,7 @@ def search_top5(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_phrase_keep_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five, with stop words kept in the literal phrase (but not in the stems)."""
     docs = current_docs(spark, data_dir)
-    index = corpus_index(spark, data_dir, STEMMED, normalize=True, docs=docs)
+    index = search_index(spark, data_dir, docs=docs)
     return S.search_top_k(index, docs.select("doc", "text"), _search_log(spark, data_dir), k=5,
                           keep_stop_words_in_phrase=True)
 
@@ -43,13 +55,13 @@ def search_phrase_keep_stop_words(spark: SparkSession, data_dir: str) -> DataFra
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every OR candidate of every logged query with its score."""
     docs = current_docs(spark, data_dir)
-    index = corpus_index(spark, data_dir, STEMMED, normalize=True, docs=docs)
+    index = search_index(spark, data_dir, docs=docs)
     return S.score_documents(index, docs.select("doc", "text"), _search_log(spark, data_dir))
 
 
 def search_all_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boolean AND over the normalized default index, uncut."""
-    index = corpus_index(spark, data_dir, STEMMED, normalize=True)
+    index = search_index(spark, data_dir)
     return S.match_all(index, _search_log(spark, data_dir))
 
 
@@ -61,7 +73,7 @@ def analyze_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_porter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five over an index conflated with full Porter stems."""
     docs = current_docs(spark, data_dir)
-    index = build_index(docs, PORTER, normalize=True)
+    index = search_index(spark, data_dir, docs=docs, profile=PORTER)
     return S.search_top_k(index, docs.select("doc", "text"), _search_log(spark, data_dir), k=5,
                           stemmer="porter")
 
@@ -91,12 +103,12 @@ def zero_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     stop = list(CORE_STOP_WORDS)
     only_stop = staged.where((F.size("words") > 0) & F.forall("words", lambda w: F.lower(w).isin(stop))).select(
         "query_id", F.lit("stop_words_only").alias("reason"))
-    index = corpus_index(spark, data_dir, STEMMED, normalize=True)
+    index = search_index(spark, data_dir)
     sigs = S.query_signatures(log)
     groups, members = S.signature_groups(sigs)
-    terms = groups.select("sig", F.inline("sig.terms")).select("sig", "term")
-    answered = terms.join(index.select("term").distinct(), "term", "left_semi").select("sig").distinct()
-    no_match = members.join(answered, "sig", "left_anti").select("query_id", F.lit("no_match").alias("reason"))
+    terms = groups.select("sig_id", F.inline("terms")).select("sig_id", "term")
+    answered = terms.join(index.select("term").distinct(), "term", "left_semi").select("sig_id").distinct()
+    no_match = members.join(answered, "sig_id", "left_anti").select("query_id", F.lit("no_match").alias("reason"))
     return blank.unionByName(only_stop).unionByName(no_match)
 
 
@@ -104,7 +116,7 @@ def query_term_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query stem: queries using it, total occurrences, and its document frequency."""
     q = S.analyze_queries(_search_log(spark, data_dir))
     per_term = q.groupBy("term").agg(F.count(F.lit(1)).alias("n_queries"), F.sum("qtf").alias("n_occurrences"))
-    index = corpus_index(spark, data_dir, STEMMED, normalize=True)
+    index = search_index(spark, data_dir)
     df = index.join(per_term.select("term"), "term", "left_semi").groupBy("term").agg(
         F.count(F.lit(1)).alias("df"))
     return per_term.join(df, "term", "left").select(
@@ -125,5 +137,5 @@ def search_request(spark: SparkSession, data_dir: str, query: str | None = None)
     """One typed query (by default the log's most popular one): top five plus the AND set."""
     q = popular_query(spark, data_dir) if query is None else query
     docs = current_docs(spark, data_dir)
-    index = corpus_index(spark, data_dir, STEMMED, normalize=True, docs=docs)
+    index = search_index(spark, data_dir, docs=docs)
     return S.search_request(index, docs.select("doc", "text"), q)

@@ -166,9 +166,14 @@ def import_index(lines: DataFrame, file_col: str = "file", line_col: str = "line
             it.contains(":").alias("has_colon"),
         ),
     )
+    # Valid items sorted by (doc, position); the last of each run of one doc is the
+    # line's last valid count for it.  ``valid`` is a column of its own, so the
+    # neighbour test reads it by index instead of recomputing the sorted array.
     valid = F.array_sort(F.filter(items, lambda x: x["has_colon"] & x["tf"].isNotNull()))
-    last_per_doc = F.filter(valid, lambda x, i: (i + 1 == F.size(valid)) | (F.get(valid, i + 1)["doc"] != x["doc"]))
-    exploded = p.select("index", "term", F.inline(last_per_doc))
+    p = p.select("index", "term", valid.alias("valid"))
+    v = F.col("valid")
+    last_per_doc = F.filter(v, lambda x, i: (i + 1 == F.size(v)) | (F.get(v, i + 1)["doc"] != x["doc"]))
+    exploded = p.select("index", "term", F.inline(last_per_doc)).select("index", "term", "doc", "tf")
     out = (exploded.groupBy("index", "term", "doc").agg(F.sum("tf").alias("tf"))
            .select("index", "term", "doc", "tf"))
     return mark_normalized(out)
