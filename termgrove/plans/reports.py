@@ -197,3 +197,65 @@ def quarantine_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
         base_name("path").alias("doc"), decode_utf8_lenient("content").alias("text"))
     P.write_postings(P.build_index(good, P.STEMMED), out + "/postings")
     return spark.read.parquet(out + "/quarantine")
+
+
+# Reference SQL (DuckDB) over the raw tables, stating what each job returns.
+
+_CURRENT_FILES_SQL = """
+current_files AS (
+    SELECT * EXCLUDE (content) FROM corpus_files
+    QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at DESC, file_id DESC) = 1
+)"""
+
+CURRENT_CORPUS_SNAPSHOT_SQL = f"""
+WITH {_CURRENT_FILES_SQL},
+versions AS (SELECT path, count(DISTINCT file_id)::BIGINT AS n_versions FROM corpus_files GROUP BY path)
+SELECT c.path, c.file_id, c.modified_at, c.listed_at, c.length, v.n_versions
+FROM current_files c JOIN versions v USING (path)
+"""
+
+LIST_CORPUS_FILES_SQL = f"""
+WITH {_CURRENT_FILES_SQL}
+SELECT path,
+       CASE WHEN starts_with(path, '{DATASET_PREFIX}') THEN substr(path, {len(DATASET_PREFIX) + 1}) ELSE path END
+           AS rel_path,
+       length AS bytes, modified_at AS mtime
+FROM current_files
+WHERE suffix(path, '.txt') OR suffix(path, '.xml')
+"""
+
+LATEST_FILES_PER_FOLDER_SQL = f"""
+WITH {_CURRENT_FILES_SQL},
+files AS (
+    SELECT regexp_extract(path, '^(.*)/', 1) AS folder, path, modified_at AS mtime
+    FROM current_files WHERE suffix(path, '.txt') OR suffix(path, '.xml')
+), ranked AS (
+    SELECT folder, path, mtime,
+           CAST(row_number() OVER (PARTITION BY folder ORDER BY mtime DESC, path ASC) AS INTEGER) AS rank
+    FROM files
+)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+DATASET_PROFILE_SQL = f"""
+WITH {_CURRENT_FILES_SQL},
+folders AS (
+    SELECT regexp_extract(path, '^(.*)/', 1) AS path, count(*)::BIGINT AS num_files,
+           sum(length) / 1048576.0 AS size_mb
+    FROM current_files
+    WHERE suffix(path, '.txt')
+    GROUP BY 1
+)
+SELECT path, regexp_extract(path, '[^/]*$') AS name, num_files, CAST(size_mb AS DOUBLE) AS size_mb,
+       CAST(row_number() OVER (ORDER BY size_mb, path) AS INTEGER) AS rank
+FROM folders
+WHERE starts_with(path, '{DATASET_PREFIX}')
+"""
+
+BASE_NAME_COLLISIONS_SQL = f"""
+WITH {_CURRENT_FILES_SQL}
+SELECT regexp_extract(path, '[^/]*$') AS doc, count(*)::BIGINT AS n_paths, list_sort(list(path)) AS paths
+FROM current_files
+GROUP BY 1
+HAVING count(*) >= 2
+"""
