@@ -18,8 +18,9 @@ Plan shape, chosen for large query logs and corpora:
    phrase bonus are pruned *before* the phrase test, so only a few candidates per
    signature need their document text.
 4. The candidates are checkpointed once (they feed both the pruning bound and
-   the pruned set), and the phrase test joins the pruned ones to the document
-   texts, which are lower-cased once before the exchange.
+   the pruned set).  The phrase test scans the candidate texts once for all
+   phrases of the batch when the phrases are provably few, and otherwise joins
+   the pruned candidates to the texts.
 5. Results are fanned back out to every query id with that signature.
 """
 
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.functions.text import split_white_space
+from termgrove.operators.phrases import DEFAULT_MAX_PHRASES, phrase_occurrences
 from termgrove.operators.postings import stemmed_terms
 from termgrove.session import checkpoint_table
 
@@ -147,24 +149,35 @@ def prune_for_top_k(cands: DataFrame, k: int, doc_col: str = "doc",
 
 def score_candidates(cands: DataFrame, groups: DataFrame, texts: DataFrame | None, doc_col: str = "doc",
                      text_col: str = "text", all_bonus: int = ALL_TERMS_BONUS,
-                     phrase_bonus: int = PHRASE_BONUS) -> DataFrame:
+                     phrase_bonus: int = PHRASE_BONUS, max_phrases: int | None = DEFAULT_MAX_PHRASES) -> DataFrame:
     """Add the phrase test and the score: (sig_id, doc, tf_sum, all_terms, phrase, score).
 
     ``texts`` may hold several rows per doc (files sharing a name, or the lines of
-    a file); the phrase counts when any of them contains it.  Texts are lower-cased
-    once, before the exchange on ``doc``; the per-(sig_id, doc) aggregate that
-    follows reuses that partitioning, so the phrase test costs a single shuffle.
+    a file); the phrase counts when any of them contains it.  When the distinct
+    phrases are provably few (``max_phrases``), the candidate texts are scanned
+    once for all phrases together (see :mod:`termgrove.operators.phrases`);
+    otherwise each candidate meets its texts in a join on ``doc``, the texts
+    lower-cased once before the exchange.
     """
     if texts is None:
         scored = cands.withColumn("phrase", F.lit(False))
     else:
         with_phrase = cands.join(groups.select("sig_id", "phrase_text"), "sig_id")
-        lowered = texts.select(F.col(doc_col), F.lower(F.col(text_col)).alias("lowered"))
-        joined = with_phrase.join(lowered, doc_col, "left")
-        hit = F.coalesce(F.col("lowered").contains(F.col("phrase_text")), F.lit(False))
-        scored = joined.groupBy(doc_col, "sig_id").agg(
-            F.first("tf_sum").alias("tf_sum"), F.first("all_terms").alias("all_terms"),
-            F.bool_or(hit).alias("phrase"))
+        hits = None
+        if max_phrases:
+            with_phrase = checkpoint_table(with_phrase, "candidates")
+            cand_texts = texts.join(with_phrase.select(doc_col).distinct(), doc_col, "left_semi")
+            hits = phrase_occurrences(cand_texts, with_phrase, doc_col, text_col, max_phrases)
+        if hits is not None:
+            scored = with_phrase.join(hits.withColumn("hit", F.lit(True)), [doc_col, "phrase_text"], "left").select(
+                "sig_id", doc_col, "tf_sum", "all_terms", F.coalesce(F.col("hit"), F.lit(False)).alias("phrase"))
+        else:
+            lowered = texts.select(F.col(doc_col), F.lower(F.col(text_col)).alias("lowered"))
+            joined = with_phrase.join(lowered, doc_col, "left")
+            hit = F.coalesce(F.col("lowered").contains(F.col("phrase_text")), F.lit(False))
+            scored = joined.groupBy(doc_col, "sig_id").agg(
+                F.first("tf_sum").alias("tf_sum"), F.first("all_terms").alias("all_terms"),
+                F.bool_or(hit).alias("phrase"))
     score = (F.col("tf_sum") + F.lit(all_bonus) * F.col("all_terms").cast("bigint")
              + F.lit(phrase_bonus) * F.col("phrase").cast("bigint"))
     return scored.select("sig_id", doc_col, "tf_sum", "all_terms", "phrase", score.cast("bigint").alias("score"))
@@ -194,13 +207,14 @@ _HIT_COLUMNS = ["query_id", "doc", "tf_sum", "all_terms", "phrase", "score"]
 def search_top_k(index: DataFrame, texts: DataFrame | None, queries: DataFrame, k: int = 5,
                  stemmer: str = "plural", keep_stop_words_in_phrase: bool = False,
                  doc_col: str = "doc", text_col: str = "text", id_col: str = "query_id",
-                 query_col: str = "query") -> DataFrame:
+                 query_col: str = "query", max_phrases: int | None = DEFAULT_MAX_PHRASES) -> DataFrame:
     """Top-k ranked documents per query: (query_id, doc, tf_sum, all_terms, phrase, score, rank)."""
     sigs = query_signatures(queries, id_col, query_col, stemmer, keep_stop_words_in_phrase)
     groups, members = signature_groups(sigs)
     cands = checkpoint_table(match_candidates(index, groups, doc_col))
     pruned = prune_for_top_k(cands, k, doc_col)
-    ranked = rank_within(score_candidates(pruned, groups, texts, doc_col, text_col), k, doc_col)
+    ranked = rank_within(score_candidates(pruned, groups, texts, doc_col, text_col,
+                                          max_phrases=max_phrases), k, doc_col)
     out = fan_out(ranked, members)
     return out.select("query_id", doc_col, "tf_sum", "all_terms", "phrase", "score",
                       F.col("rank").cast("int").alias("rank"))

@@ -204,3 +204,14 @@ def test_signatures_score_repeated_queries_once(spark, sample):
     assert groups.count() == 2 and members.count() == 51
     hits = S.search_top_k(index, docs, many, k=5)
     assert hits.where("query_id < 50").count() == 250
+
+
+def test_phrase_scan_and_join_agree(spark, odd_dir):
+    from termgrove.plans.common import current_docs
+    docs = current_docs(spark, odd_dir)
+    index = searching.search_index(spark, odd_dir, docs=docs)
+    log = spark.read.parquet(f"{odd_dir}/search_log.parquet")
+    texts = docs.select("doc", "text")
+    scanned = collect(S.search_top_k(index, texts, log, k=5))
+    joined = collect(S.search_top_k(index, texts, log, k=5, max_phrases=None))
+    assert scanned == joined
