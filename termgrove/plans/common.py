@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termgrove.functions.text import base_name
 from termgrove.operators.postings import STEMMED, Profile, build_index
 from termgrove.sources.corpus import current_files, read_corpus_listing, read_documents_lenient
+from termgrove.session import spread
 from termgrove.sources.tables import read_table, table_path
 
 
@@ -17,7 +18,7 @@ def corpus_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, file_id, doc, text) for the current version of every corpus path."""
-    return read_documents_lenient(corpus_listing(spark, data_dir))
+    return spread(read_documents_lenient(corpus_listing(spark, data_dir)))
 
 
 def corpus_index(spark: SparkSession, data_dir: str, profile: Profile = STEMMED, normalize: bool = False,
@@ -36,7 +37,7 @@ def phrase_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, line_no, line, doc) of the dump files, doc being the base name."""
-    return read_table(spark, data_dir, "dump_lines").withColumn("doc", base_name("path"))
+    return spread(read_table(spark, data_dir, "dump_lines")).withColumn("doc", base_name("path"))
 
 
 def current_binary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from termgrove.functions.stemming import fold_plurals as fold_plurals_expr
 from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.operators import postings as P
 from termgrove.plans.common import corpus_index, current_docs, dump_lines
-from termgrove.session import new_work_dir
+from termgrove.session import new_work_dir, spread
 from termgrove.sources.corpus import is_text_file
 from termgrove.sources.index_text import import_index, render_tab_lines, write_lines
 from termgrove.sources.stopword_files import clean_stop_words
@@ -45,7 +45,7 @@ def build_index_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default build over the shared ``documents`` table, keyed by doc_id; written clustered by term."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     postings = P.build_index(docs, P.STEMMED, doc_col="doc_id")
     written, _ = _write_and_read(postings, "build_index_documents", doc_col="doc_id")
     return written

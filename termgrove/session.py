@@ -65,3 +65,17 @@ def checkpoint_table(df: DataFrame, job: str = "checkpoint") -> DataFrame:
     path = new_work_dir(spark, job)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one row group is read by a single task, which then
+    tokenises everything alone; a round-robin repartition lets every core work.
+    Large inputs already have at least that many partitions and pass unchanged,
+    so nothing big is shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
