@@ -16,15 +16,17 @@ from termgrove.sources.tables import read_table
 
 
 def search_index(spark: SparkSession, data_dir: str, docs: DataFrame | None = None,
-                 profile: Profile = STEMMED) -> DataFrame:
-    """The searchable (normalized) index of the current corpus, written as a table clustered by term.
-
-    An index is built once and searched many times: storing it range-partitioned
-    and sorted by term lets every search read it in parallel with term filters
-    reaching the scan, instead of re-running the build inside each search plan.
+                 profile: Profile = STEMMED, store: bool = False) -> DataFrame:
+    """The searchable (normalized) index of the current corpus.
+
+    A job that reads the index once (one batch of queries, whose candidates are
+    checkpointed) builds it inside its own plan: when the query side is small
+    it is broadcast into the join, so the postings are never written or
+    shuffled for it.  With ``store`` the index is written clustered by term and read back, for
+    callers that search one index many times.
     """
     built = build_index(current_docs(spark, data_dir) if docs is None else docs, profile, normalize=True)
-    return store_postings(built, f"search_index_{profile.name}")
+    return store_postings(built, f"search_index_{profile.name}") if store else built
 
 
 def _search_log(spark: SparkSession, data_dir: str) -> DataFrame:
