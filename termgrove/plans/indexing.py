@@ -11,7 +11,7 @@ from termgrove.functions.stemming import fold_plurals as fold_plurals_expr
 from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.operators import postings as P
 from termgrove.plans.common import corpus_index, current_docs, dump_lines
-from termgrove.session import new_work_dir, spread
+from termgrove.session import broadcast_if_bounded, new_work_dir, spread
 from termgrove.sources.corpus import is_text_file
 from termgrove.sources.index_text import import_index, render_tab_lines, write_lines
 from termgrove.sources.stopword_files import clean_stop_words
@@ -66,7 +66,7 @@ def build_index_custom_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Postings are counted once without any stop list, fanned out to every list,
     and each list's words are removed with an anti join keyed by (list_name, term)
-    against the small, fixed-size stop-word table.  Logs each list's word count.
+    against the stop-word table.  Logs each list's word count.
     """
     stop_lines = read_table(spark, data_dir, "stopword_lines")
     words = clean_stop_words(stop_lines)
@@ -78,8 +78,10 @@ def build_index_custom_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = P.token_stream(_text_docs(spark, data_dir), ["doc"], "text", "unicode")
     per_doc = tokens.groupBy(F.col("token").alias("term"), "doc").agg(F.count(F.lit(1)).alias("tf"))
     fanned = per_doc.select(F.explode(F.array(*[F.lit(n) for n in names])).alias("list_name"), "term", "doc", "tf")
-    kept = fanned.join(F.broadcast(words.select("list_name", F.col("word").alias("term"))),
-                       ["list_name", "term"], "left_anti")
+    # Stop lists are small, but the broadcast still waits for a count to prove it;
+    # past the bound the anti join shuffles on (list_name, term) instead.
+    stop = broadcast_if_bounded(words.select("list_name", F.col("word").alias("term")))
+    kept = fanned.join(stop, ["list_name", "term"], "left_anti")
     return kept.select("list_name", "term", "doc", "tf")
 
 
