@@ -26,7 +26,7 @@ Plan shape, chosen for large query logs and corpora:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.functions.stopwords import CORE_STOP_WORDS
@@ -126,23 +126,26 @@ def match_candidates(index: DataFrame, groups: DataFrame, doc_col: str = "doc")
 
 
 def prune_for_top_k(cands: DataFrame, k: int, doc_col: str = "doc",
-                    all_bonus: int = ALL_TERMS_BONUS, phrase_bonus: int = PHRASE_BONUS) -> DataFrame:
+                    all_bonus: int = ALL_TERMS_BONUS, phrase_bonus: int = PHRASE_BONUS,
+                    keys: list[str] | None = None) -> DataFrame:
     """Keep only candidates that could still rank in the top k once the phrase bonus is known.
 
     Without the phrase, a candidate scores ``lb = tf_sum + all_bonus * all_terms``;
     with it, ``lb + phrase_bonus``.  If that upper bound is below the k-th largest
-    lower bound of its signature, k other documents beat it whatever the phrase
-    test says, so it is dropped exactly.  The k-th bound comes from a window with
-    a rank limit, which Spark evaluates as a partial top-k before its shuffle.
+    lower bound of its ranking group (``keys``, by default the signature), k other
+    documents beat it whatever the phrase test says, so it is dropped exactly.
+    The k-th bound comes from a window with a rank limit, which Spark evaluates as
+    a partial top-k before its shuffle.
     """
     if phrase_bonus < 0:
         return cands
+    keys = keys or ["sig_id"]
     lb = F.col("tf_sum") + F.lit(all_bonus) * F.col("all_terms").cast("bigint")
     with_lb = cands.withColumn("lb", lb)
-    w = Window.partitionBy("sig_id").orderBy(F.col("lb").desc())
-    kth = (with_lb.select("sig_id", "lb").withColumn("rn", F.row_number().over(w))
-           .where(F.col("rn") <= k).where(F.col("rn") == k).select("sig_id", F.col("lb").alias("kth_lb")))
-    kept = with_lb.join(kth, "sig_id", "left").where(
+    w = Window.partitionBy(*keys).orderBy(F.col("lb").desc())
+    kth = (with_lb.select(*keys, "lb").withColumn("rn", F.row_number().over(w))
+           .where(F.col("rn") <= k).where(F.col("rn") == k).select(*keys, F.col("lb").alias("kth_lb")))
+    kept = with_lb.join(kth, keys, "left").where(
         F.col("kth_lb").isNull() | (F.col("lb") + F.lit(phrase_bonus) >= F.col("kth_lb")))
     return kept.drop("lb", "kth_lb")
 
@@ -183,9 +186,10 @@ def score_candidates(cands: DataFrame, groups: DataFrame, texts: DataFrame | Non
     return scored.select("sig_id", doc_col, "tf_sum", "all_terms", "phrase", score.cast("bigint").alias("score"))
 
 
-def rank_within(scored: DataFrame, k: int | None, doc_col: str = "doc", key: str = "sig_id") -> DataFrame:
-    """Add ``rank`` by score descending, then doc ascending; keep ranks 1..k when k is set."""
-    w = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col(doc_col).asc())
+def rank_within(scored: DataFrame, k: int | None, doc_col: str = "doc", key: str | list[str] = "sig_id") -> DataFrame:
+    """Add ``rank`` by score descending, then doc ascending, within ``key``; keep ranks 1..k when k is set."""
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(F.col("score").desc(), F.col(doc_col).asc())
     ranked = scored.withColumn("rank", F.row_number().over(w))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
@@ -207,16 +211,28 @@ _HIT_COLUMNS = ["query_id", "doc", "tf_sum", "all_terms", "phrase", "score"]
 def search_top_k(index: DataFrame, texts: DataFrame | None, queries: DataFrame, k: int = 5,
                  stemmer: str = "plural", keep_stop_words_in_phrase: bool = False,
                  doc_col: str = "doc", text_col: str = "text", id_col: str = "query_id",
-                 query_col: str = "query", max_phrases: int | None = DEFAULT_MAX_PHRASES) -> DataFrame:
-    """Top-k ranked documents per query: (query_id, doc, tf_sum, all_terms, phrase, score, rank)."""
+                 query_col: str = "query", max_phrases: int | None = DEFAULT_MAX_PHRASES,
+                 facet: Column | None = None) -> DataFrame:
+    """Top-k ranked documents per query: (query_id, doc, tf_sum, all_terms, phrase, score, rank).
+
+    With ``facet`` (an expression over the document key, such as its dataset) the
+    top k are taken per query *and facet* value, and a ``facet`` column follows
+    ``query_id``: one pass of matching and scoring serves every slice.
+    """
     sigs = query_signatures(queries, id_col, query_col, stemmer, keep_stop_words_in_phrase)
     groups, members = signature_groups(sigs)
     cands = checkpoint_table(match_candidates(index, groups, doc_col))
-    pruned = prune_for_top_k(cands, k, doc_col)
-    ranked = rank_within(score_candidates(pruned, groups, texts, doc_col, text_col,
-                                          max_phrases=max_phrases), k, doc_col)
+    keys = ["sig_id"]
+    if facet is not None:
+        cands = cands.withColumn("facet", facet)
+        keys = ["sig_id", "facet"]
+    pruned = prune_for_top_k(cands, k, doc_col, keys=keys)
+    scored = score_candidates(pruned, groups, texts, doc_col, text_col, max_phrases=max_phrases)
+    if facet is not None:
+        scored = scored.withColumn("facet", facet)
+    ranked = rank_within(scored, k, doc_col, keys)
     out = fan_out(ranked, members)
-    return out.select("query_id", doc_col, "tf_sum", "all_terms", "phrase", "score",
+    return out.select("query_id", *keys[1:], doc_col, "tf_sum", "all_terms", "phrase", "score",
                       F.col("rank").cast("int").alias("rank"))
 
 

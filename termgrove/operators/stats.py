@@ -129,12 +129,18 @@ def top_terms(postings: DataFrame, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "term", "cf", "df")
 
 
-def posting_length_quantiles(postings: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles of document frequency: (q, df_q); rank error <= 1/accuracy."""
-    df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    agg = df.agg(F.percentile_approx("df", list(qs), accuracy).alias("v"))
-    return agg.select(F.posexplode("v").alias("i", "df_q")).select(
-        F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
+def posting_length_quantiles(postings: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10000,
+                             by: list[str] | None = None) -> DataFrame:
+    """Approximate quantiles of document frequency: ([*by,] q, df_q); rank error <= 1/accuracy.
+
+    With ``by``, a term's frequency and the quantiles are taken within each group.
+    """
+    by = list(by or [])
+    df = postings.groupBy(*by, "term").agg(F.count(F.lit(1)).alias("df"))
+    v = F.percentile_approx("df", list(qs), accuracy).alias("v")
+    agg = df.groupBy(*by).agg(v) if by else df.agg(v)
+    return agg.select(*by, F.posexplode("v").alias("i", "df_q")).select(
+        *by, F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
         F.col("df_q").cast("bigint").alias("df_q"))
 
 

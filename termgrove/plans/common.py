@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.functions.text import base_name
+from termgrove.functions.text import base_name, segment_after
 from termgrove.operators.postings import STEMMED, Profile, build_index
-from termgrove.sources.corpus import current_files, read_corpus_listing, read_documents_lenient
+from termgrove.sources.corpus import CORPUS_ROOT, current_files, read_corpus_listing, read_documents_lenient
 from termgrove.session import spread
 from termgrove.sources.tables import read_table, table_path
 
@@ -42,3 +42,13 @@ def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_files(corpus_listing(spark, data_dir))
+
+
+def dataset_keyed_docs(docs: DataFrame) -> DataFrame:
+    """(doc, text) with ``doc`` = '<dataset>/<base name>', the dataset being the folder below the corpus root.
+
+    Files outside the corpus root key as '/<base name>' (no dataset).  A base name
+    never holds '/', so the key splits back at its first '/'.
+    """
+    dataset = F.coalesce(segment_after("path", CORPUS_ROOT + "/"), F.lit(""))
+    return docs.select(F.concat(dataset, F.lit("/"), F.col("doc")).alias("doc"), "text")

@@ -12,7 +12,7 @@ from termgrove.functions.text import base_name, decode_utf8_lenient, parent_fold
 from termgrove.functions.tokens import tokens
 from termgrove.operators import postings as P
 from termgrove.operators import stats as ST
-from termgrove.plans.common import corpus_index, corpus_listing, current_docs, dump_lines
+from termgrove.plans.common import corpus_index, corpus_listing, current_docs, dataset_keyed_docs, dump_lines
 from termgrove.session import new_work_dir
 from termgrove.sources.corpus import CORPUS_ROOT, current_files, current_listing, is_text_file
 
@@ -160,6 +160,22 @@ def approx_posting_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
     return ST.posting_length_quantiles(_search_index(spark, data_dir))
 
 
+def posting_length_by_dataset(spark: SparkSession, data_dir: str,
+                              qs=(0.5, 0.9, 0.99, 0.999)) -> DataFrame:
+    """Per dataset folder: approximate quantiles of document frequency in that dataset's searchable index.
+
+    Sizes term-partitioned index shards per corpus slice: the per-dataset index
+    keys documents by dataset and name, document frequencies come from one
+    partial-then-final count per (dataset, term), and the quantile sketches merge
+    map-side, so a dataset holding a third of the corpus is still spread over many
+    tasks.  Columns: dataset, q, df_q (dataset null for files outside the root).
+    """
+    idx = P.build_index(dataset_keyed_docs(current_docs(spark, data_dir)), P.STEMMED, normalize=True)
+    per_dataset = idx.select(F.substring_index(F.col("doc"), "/", 1).alias("dataset"), "term")
+    return ST.posting_length_quantiles(per_dataset, qs, by=["dataset"]).select(
+        F.nullif(F.col("dataset"), F.lit("")).alias("dataset"), "q", "df_q")
+
+
 def term_top_documents(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """For every term of the searchable default index, its ``n`` documents with the highest counts."""
     idx = _search_index(spark, data_dir)

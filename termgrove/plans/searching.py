@@ -9,7 +9,7 @@ from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.functions.text import split_white_space
 from termgrove.operators import search as S
 from termgrove.operators.postings import PORTER, STEMMED, Profile, build_index, store_postings
-from termgrove.plans.common import current_docs, dump_lines
+from termgrove.plans.common import current_docs, dataset_keyed_docs, dump_lines
 from termgrove.session import new_work_dir
 from termgrove.sources.index_text import import_index
 from termgrove.sources.tables import read_table
@@ -46,6 +46,24 @@ def search_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def search_top5_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five documents for every logged query within each dataset folder.
+
+    One corpus slice can be searched without an index of its own: documents are
+    keyed by dataset and name, matched and scored once, and ranked per query and
+    dataset.  Columns: query_id, dataset, doc, tf_sum, all_terms, phrase, score,
+    rank (dataset null for files outside the corpus root).
+    """
+    keyed = dataset_keyed_docs(current_docs(spark, data_dir))
+    index = build_index(keyed, STEMMED, normalize=True)
+    hits = S.search_top_k(index, keyed, _search_log(spark, data_dir), k=5,
+                          facet=F.substring_index(F.col("doc"), "/", 1))
+    return hits.select(
+        "query_id", F.nullif(F.col("facet"), F.lit("")).alias("dataset"),
+        F.substring(F.col("doc"), F.length("facet") + 2, 1 << 30).alias("doc"),
+        "tf_sum", "all_terms", "phrase", "score", "rank")
+
+
 def search_phrase_keep_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five, with stop words kept in the literal phrase (but not in the stems)."""
     docs = current_docs(spark, data_dir)

@@ -390,3 +390,20 @@ def close(a, b, tol=1e-9):
 
 
 __all__ = ["porter_stem"]
+
+
+# ---------------------------------------------------------------------------
+# Dataset slices
+# ---------------------------------------------------------------------------
+
+def dataset_of(path: str):
+    """The folder right below the corpus root, or None outside it."""
+    return path[len(ROOT):].split("/", 1)[0] if path.startswith(ROOT) else None
+
+
+def docs_by_dataset(folder: str) -> dict:
+    """{dataset: [(name, text)]} of the current corpus files."""
+    out = defaultdict(list)
+    for f in current_files(folder):
+        out[dataset_of(f["path"])].append((base(f["path"]), decode(f["content"])))
+    return out

@@ -213,3 +213,20 @@ def test_quarantine_bad_files(spark, folder):
                 continue
         want.add((f["path"], f["file_id"], reason))
     assert collect(reports.quarantine_bad_files(spark, folder)) == want
+
+
+def test_posting_length_by_dataset(spark, folder):
+    got = defaultdict(list)
+    for ds, q, v in collect(reports.posting_length_by_dataset(spark, folder)):
+        got[ds].append((q, v))
+    per = M.docs_by_dataset(folder)
+    assert set(got) == {ds for ds, docs in per.items() if M.postings_of(docs, M.CORE, M.fold)}
+    for ds, pairs in got.items():
+        index = M.normalize(M.postings_of(per[ds], M.CORE, M.fold))
+        values = sorted(Counter(t for t, _ in index).values())
+        n = len(values)
+        pairs.sort()
+        assert [q for q, _ in pairs] == [0.5, 0.9, 0.99, 0.999]
+        for q, v in pairs:
+            ranks = [i for i, x in enumerate(values, start=1) if x == v]
+            assert ranks and any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)

@@ -215,3 +215,17 @@ def test_phrase_scan_and_join_agree(spark, odd_dir):
     scanned = collect(S.search_top_k(index, texts, log, k=5))
     joined = collect(S.search_top_k(index, texts, log, k=5, max_phrases=None))
     assert scanned == joined
+
+
+def test_search_top5_by_dataset(spark, folder):
+    want = set()
+    for ds, docs in M.docs_by_dataset(folder).items():
+        index = M.normalize(M.postings_of(docs, M.CORE, M.fold))
+        texts = defaultdict(list)
+        for name, text in docs:
+            texts[name].append(text.lower())
+        for qid, d, tf_sum, all_terms, ph, score, rank in M.top5(index, texts, M.log_queries(folder)):
+            want.add((qid, ds, d, tf_sum, all_terms, ph, score, rank))
+    got = collect(searching.search_top5_by_dataset(spark, folder))
+    assert got == want
+    assert len({r[1] for r in got}) > 1
