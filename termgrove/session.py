@@ -5,12 +5,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest row count of a side that may be broadcast; the size is proven by counting.
+# Largest side that may be broadcast, in rows and in bytes; both are proven by one
+# small aggregate over the side before it is marked for broadcast.
 BROADCAST_ROWS_CONF = "termgrove.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES_CONF = "termgrove.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,17 +46,37 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it has at most ``max_rows`` rows.
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
 
-    Otherwise return it unchanged and let the planner shuffle both sides (with AQE
-    splitting skewed partitions).  Meant for narrow key tables; the count runs one job.
+
+def _value_bytes(field) -> Column:
+    """Bytes one value of ``field`` takes in a broadcast row (strings and binaries by length)."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") + F.lit(8)
+    return F.lit(8)
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when an aggregate proves it small, in rows and in bytes.
+
+    One job reads at most ``max_rows + 1`` rows of ``df`` and sums their size
+    (string and binary values by their length, other values as eight bytes, plus
+    eight per value of overhead).  Only when both bounds hold is the side
+    broadcast; otherwise it is returned unchanged and the planner shuffles both
+    sides, with adaptive execution splitting skewed partitions.  Meant for narrow
+    key tables.
     """
-    limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
-    if limit <= 0:
+    spark = df.sparkSession
+    rows_limit = broadcast_row_limit(spark) if max_rows is None else max_rows
+    bytes_limit = broadcast_byte_limit(spark) if max_bytes is None else max_bytes
+    if rows_limit <= 0 or bytes_limit <= 0:
         return df
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    size = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0).cast("bigint"))
+    probe = df.limit(rows_limit + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    n, b = probe["n"], probe["b"] or 0
+    return F.broadcast(df) if n <= rows_limit and b <= bytes_limit else df
 
 
 def checkpoint_table(df: DataFrame, job: str = "checkpoint") -> DataFrame:
