@@ -33,7 +33,7 @@ from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.functions.text import split_white_space
 from termgrove.operators.phrases import DEFAULT_MAX_PHRASES, phrase_occurrences
 from termgrove.operators.postings import stemmed_terms
-from termgrove.session import checkpoint_table
+from termgrove.session import checkpoint_table, proven_small
 
 ALL_TERMS_BONUS = 5
 PHRASE_BONUS = 10
@@ -107,6 +107,21 @@ def signature_groups(sigs: DataFrame) -> tuple[DataFrame, DataFrame]:
 # Matching and scoring
 # ---------------------------------------------------------------------------
 
+def restrict_to_terms(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """The postings of ``terms`` only, filtered as early as the plan allows.
+
+    When the distinct query terms are proven small they are broadcast into a left
+    semi join on ``term``.  Spark pushes such a join below the projections and the
+    counting aggregate of an index built in the same plan, so token occurrences
+    of terms no query uses are dropped before the build's shuffle instead of
+    being counted and thrown away; a stored index is filtered as it is scanned.
+    Past the bound the index is returned whole and the term join does the work.
+    """
+    if not proven_small(terms):
+        return index
+    return index.join(F.broadcast(terms), "term", "left_semi")
+
+
 def match_candidates(index: DataFrame, groups: DataFrame, doc_col: str = "doc") -> DataFrame:
     """OR candidates per signature: (sig_id, doc, tf_sum, matched, all_terms).
 
@@ -115,6 +130,7 @@ def match_candidates(index: DataFrame, groups: DataFrame, doc_col: str = "doc")
     otherwise splits skewed (frequent) terms of the sort-merge join.
     """
     qterms = groups.select("sig_id", "n_terms", F.inline("terms"))
+    index = restrict_to_terms(index, qterms.select("term").distinct())
     joined = index.select("term", doc_col, "tf").join(qterms, "term")
     agg = joined.groupBy("sig_id", doc_col).agg(
         F.sum(F.col("tf") * F.col("qtf")).cast("bigint").alias("tf_sum"),

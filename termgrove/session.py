@@ -58,25 +58,30 @@ def _value_bytes(field) -> Column:
     return F.lit(8)
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when an aggregate proves it small, in rows and in bytes.
+def proven_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
+    """True when one aggregate proves ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    One job reads at most ``max_rows + 1`` rows of ``df`` and sums their size
+    The job reads at most ``max_rows + 1`` rows of ``df`` and sums their size
     (string and binary values by their length, other values as eight bytes, plus
-    eight per value of overhead).  Only when both bounds hold is the side
-    broadcast; otherwise it is returned unchanged and the planner shuffles both
-    sides, with adaptive execution splitting skewed partitions.  Meant for narrow
-    key tables.
+    eight per value of overhead).
     """
     spark = df.sparkSession
     rows_limit = broadcast_row_limit(spark) if max_rows is None else max_rows
     bytes_limit = broadcast_byte_limit(spark) if max_bytes is None else max_bytes
     if rows_limit <= 0 or bytes_limit <= 0:
-        return df
+        return False
     size = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0).cast("bigint"))
     probe = df.limit(rows_limit + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
-    n, b = probe["n"], probe["b"] or 0
-    return F.broadcast(df) if n <= rows_limit and b <= bytes_limit else df
+    return probe["n"] <= rows_limit and (probe["b"] or 0) <= bytes_limit
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when :func:`proven_small` holds for it.
+
+    Otherwise it is returned unchanged and the planner shuffles both sides, with
+    adaptive execution splitting skewed partitions.  Meant for narrow key tables.
+    """
+    return F.broadcast(df) if proven_small(df, max_rows, max_bytes) else df
 
 
 def checkpoint_table(df: DataFrame, job: str = "checkpoint") -> DataFrame:
