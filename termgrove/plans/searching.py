@@ -127,7 +127,8 @@ def zero_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     sigs = S.query_signatures(log)
     groups, members = S.signature_groups(sigs)
     terms = groups.select("sig_id", F.inline("terms")).select("sig_id", "term")
-    answered = terms.join(index.select("term").distinct(), "term", "left_semi").select("sig_id").distinct()
+    known = S.restrict_to_terms(index, terms.select("term").distinct()).select("term").distinct()
+    answered = terms.join(known, "term", "left_semi").select("sig_id").distinct()
     no_match = members.join(answered, "sig_id", "left_anti").select("query_id", F.lit("no_match").alias("reason"))
     return blank.unionByName(only_stop).unionByName(no_match)
 
