@@ -133,6 +133,25 @@ def zero_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return blank.unionByName(only_stop).unionByName(no_match)
 
 
+def zero_result_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of submission: logged queries, those that return nothing, and their share.
+
+    A search-quality trend: the zero-result queries (blank, stop words only or no
+    matching document) are flagged on the log by query id and counted per day in
+    one partial-then-final aggregate, so a day holding a third of the log is still
+    combined map-side.  Columns: day, n_queries, n_zero_result, zero_result_rate.
+    """
+    log = read_table(spark, data_dir, "search_log").select("query_id", "submitted_at")
+    zero = zero_result_queries(spark, data_dir).select("query_id", F.lit(True).alias("zero"))
+    flagged = log.join(zero, "query_id", "left")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("submitted_at") / F.lit(86_400_000_000)).cast("int"))
+    per_day = flagged.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n_queries"), F.count_if(F.col("zero").isNotNull()).alias("n_zero_result"))
+    return per_day.select(
+        "day", F.col("n_queries").cast("bigint"), F.col("n_zero_result").cast("bigint"),
+        (F.col("n_zero_result") / F.col("n_queries")).alias("zero_result_rate"))
+
+
 def query_term_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per query stem: queries using it, total occurrences, and its document frequency."""
     q = S.analyze_queries(_search_log(spark, data_dir))

@@ -229,3 +229,19 @@ def test_search_top5_by_dataset(spark, folder):
     got = collect(searching.search_top5_by_dataset(spark, folder))
     assert got == want
     assert len({r[1] for r in got}) > 1
+
+
+def test_zero_result_rate_by_day(spark, folder):
+    import datetime as dt
+
+    idx, texts = search_index(folder), M.texts_by_name(folder)
+    n, zero = Counter(), Counter()
+    for r in M.rows(folder, "search_log"):
+        day = r["submitted_at"].astimezone(dt.timezone.utc).date()
+        n[day] += 1
+        words = M.ws_split(r["query"] or "")
+        if not words or all(w.lower() in M.CORE for w in words) or not M.score_all(idx, texts, r["query"]):
+            zero[day] += 1
+    got = {(d, q, z): rate for d, q, z, rate in collect(searching.zero_result_rate_by_day(spark, folder))}
+    assert set(got) == {(d, n[d], zero[d]) for d in n}
+    assert all(abs(rate - z / q) < 1e-12 for (_, q, z), rate in got.items())
