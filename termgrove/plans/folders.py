@@ -7,15 +7,24 @@ there.  Each takes a root path (any Hadoop file system) and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrove.functions.stopwords import EXTENDED_STOP_WORDS
 from termgrove.operators import search as S
-from termgrove.operators.postings import RAW, STEMMED, Profile, build_index, store_postings
-from termgrove.session import spread
+from termgrove.operators.postings import FILTERED, RAW, STEMMED, Profile, build_index, store_postings
+from termgrove.session import broadcast_if_bounded, spread
 from termgrove.sources.corpus import read_documents_lenient
 from termgrove.sources.files import read_folder_listing, read_index_text, read_lines
 from termgrove.sources.index_text import import_index, render_tab_lines, write_lines
+from termgrove.sources.stopword_files import read_stop_word_files
+
+log = logging.getLogger(__name__)
 
 
 def folder_documents(spark: SparkSession, root: str, extensions=("txt",)) -> DataFrame:
@@ -36,6 +45,33 @@ def index_folder(spark: SparkSession, root: str, profile: Profile = STEMMED, ext
     return build_index(docs, profile, normalize=normalize)
 
 
+def stop_words_or_default(spark: SparkSession, path: str, default=EXTENDED_STOP_WORDS) -> DataFrame:
+    """(word) of one stop-word file, or of ``default`` when the file is missing or unreadable.
+
+    The file's words replace the default list entirely: a file of blank lines
+    gives an empty set, so nothing is removed.
+    """
+    try:
+        words = read_stop_word_files(spark, path).select("word")
+        words.limit(1).count()  # a missing or unreadable file fails here, not inside the build
+        return words
+    except (AnalysisException, Py4JJavaError):
+        log.warning("stop-word file %s is missing or unreadable; using the default list", path)
+        return spark.createDataFrame([(w,) for w in default], "word string")
+
+
+def index_folder_custom_stop(spark: SparkSession, root: str, stop_file: str, extensions=("txt",)) -> DataFrame:
+    """Sequential-profile postings of the files below ``root`` with ``stop_file`` replacing the stop list.
+
+    Tokens are counted without a stop list and the file's words removed by an
+    anti join on ``term``; when the words are proven small they are broadcast and
+    Spark applies the join to the tokens before the counting shuffle.
+    """
+    words = stop_words_or_default(spark, stop_file).select(F.col("word").alias("term")).distinct()
+    postings = build_index(folder_documents(spark, root, extensions), replace(FILTERED, stop_words=()))
+    return postings.join(broadcast_if_bounded(words), "term", "left_anti")
+
+
 def index_folder_lines(spark: SparkSession, root: str, profile: Profile = RAW, extensions=None,
                        normalize: bool = False) -> DataFrame:
     """Postings of files read line by line, keyed by base name: the build for files too large to read whole.

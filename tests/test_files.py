@@ -151,3 +151,20 @@ def test_search_folder(spark, tree):
         if visible(rel, ("txt",)):
             texts.setdefault(rel.rsplit("/", 1)[-1], []).append(data.decode("utf-8", errors="ignore").lower())
     assert {tuple(r) for r in got.collect()} == M.top5(index, texts, queries)
+
+
+def test_index_folder_custom_stop_file_and_fallback(spark, tree):
+    stops = write_tree({
+        # A made-up stop file: padded, mixed case, a blank line and an entry that can never match a token.
+        "mine.txt": b"  Cloud \n\nCOMPUTING\t\n# common words\n",
+        "blank.txt": b"\n \n",
+    })
+    got = {(r["term"], r["doc"], r["tf"])
+           for r in folders.index_folder_custom_stop(spark, tree, stops + "/mine.txt").collect()}
+    assert got == M.as_rows(model_postings(FILES, ("txt",), {"cloud", "computing"}, lambda t: t))
+    kept = {(r["term"], r["doc"], r["tf"])
+            for r in folders.index_folder_custom_stop(spark, tree, stops + "/blank.txt").collect()}
+    assert kept == M.as_rows(model_postings(FILES, ("txt",), set(), lambda t: t))
+    fallback = {(r["term"], r["doc"], r["tf"])
+                for r in folders.index_folder_custom_stop(spark, tree, stops + "/missing.txt").collect()}
+    assert fallback == M.as_rows(model_postings(FILES, ("txt",), M.EXTENDED, lambda t: t))
