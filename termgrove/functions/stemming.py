@@ -209,6 +209,18 @@ def porter_stem_udf(words: pd.Series) -> pd.Series:
     return words.map(porter_stem, na_action="ignore")
 
 
+@F.pandas_udf(T.StringType())
+def _porter_stem_pinned(words: pd.Series) -> pd.Series:
+    return words.map(porter_stem, na_action="ignore")
+
+
+# The same stemmer for vocabulary maps, marked nondeterministic only so that the
+# optimizer evaluates it where it is written (over distinct words): a filter on
+# its output is then never inferred across a join onto the token stream, which
+# would run Python once per token occurrence.
+porter_stem_vocab_udf = _porter_stem_pinned.asNondeterministic()
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def porter_stem_array_udf(word_lists: pd.Series) -> pd.Series:
     """Porter stems of each element of an array column of lower-case words."""

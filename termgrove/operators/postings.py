@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termgrove.functions.stemming import fold_plurals, porter_stem_udf, stem_column
+from termgrove.functions.stemming import fold_plurals, porter_stem_udf, porter_stem_vocab_udf, stem_column
 from termgrove.functions.stopwords import CORE_STOP_WORDS, EXTENDED_STOP_WORDS, stop_list
 from termgrove.functions.text import col_of
 from termgrove.functions.tokens import tokens
@@ -71,11 +71,7 @@ def build_index(docs: DataFrame, profile: Profile = STEMMED, doc_col: str = "doc
     t = token_stream(docs, [doc_col], text_col, profile.tokenizer)
     t = t.where(_not_in(F.col("token"), profile.stop_words))
     if profile.stemmer == "porter":
-        postings = _conflate(t.groupBy("token", doc_col).agg(F.count(F.lit(1)).alias("tf"))
-                             .withColumnRenamed("token", "term"), doc_col, "porter")
-        if normalize:
-            postings = normalize_index(postings, stemmer="porter", doc_col=doc_col)
-        return postings
+        return _porter_build(t, doc_col, normalize)
     term = stem_column("token", profile.stemmer)
     t = t.select(doc_col, term.alias("term"))
     if normalize:
@@ -84,6 +80,26 @@ def build_index(docs: DataFrame, profile: Profile = STEMMED, doc_col: str = "doc
     return mark_normalized(postings) if normalize else postings
 
 
+def _porter_build(tokens_df: DataFrame, doc_col: str, normalize: bool) -> DataFrame:
+    """Porter postings from kept tokens, stemming the distinct vocabulary once.
+
+    Tokens are counted per (token, doc), the distinct tokens are mapped to their
+    stems by the Arrow-batched stemmer, and the counts are re-keyed by one join
+    and one sum.  For the searchable form the map goes on to the normalized term
+    in the same pass: a first stem that is a core stop word is dropped, any other
+    is stemmed again, exactly as normalizing the built index would do.
+    """
+    counted = tokens_df.groupBy("token", doc_col).agg(F.count(F.lit(1)).alias("tf"))
+    vocab = counted.select("token").distinct().withColumn("stem", porter_stem_vocab_udf(F.col("token")))
+    if normalize:
+        vocab = vocab.where(_not_in(F.col("stem"), CORE_STOP_WORDS)).withColumn(
+            "stem", porter_stem_vocab_udf(F.col("stem")))
+    joined = counted.join(vocab, "token")
+    postings = (joined.groupBy(F.col("stem").alias("term"), doc_col)
+                .agg(F.sum("tf").alias("tf")).select("term", doc_col, "tf"))
+    return mark_normalized(postings) if normalize else postings
+
+
 def mark_normalized(postings: DataFrame) -> DataFrame:
     """Record on the ``term`` column that the postings are in searchable form."""
     cols = [F.col("term").alias("term", metadata={NORMALIZED_KEY: True}) if c == "term" else F.col(c)
