@@ -118,21 +118,25 @@ def corpus_summary_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_empty").cast("bigint").alias("n_empty"))
 
 
-def approx_distinct_terms(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated vocabulary size per dataset folder and overall ('*'), by HyperLogLog++ sketches.
+def approx_distinct_terms(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Estimated vocabulary size per dataset folder and overall ('*'), from mergeable HLL sketches.
 
-    Each task keeps one sketch per dataset, so the shuffle carries sketches, not terms.
+    Each task keeps one sketch per dataset, so the shuffle carries sketches, not
+    terms; the overall figure is the union of the dataset sketches, so no term is
+    counted twice over.  With ``lg_config_k`` 16 the relative standard error is
+    about 0.4%, so the estimate stays well within 2% of the exact count.
     """
     listing = corpus_listing(spark, data_dir)
     files = current_files(listing).select(
         segment_after("path", DATASET_PREFIX).alias("dataset"),
         decode_utf8_lenient("content").alias("text"))
     terms = files.select("dataset", F.explode(ST.default_terms("text")).alias("term"))
-    agg = terms.rollup("dataset").agg(
-        F.approx_count_distinct("term", rsd).alias("n"), F.grouping_id().alias("g"))
-    return agg.select(
-        F.when(F.col("g") == 1, F.lit("*")).otherwise(F.col("dataset")).alias("dataset"),
-        F.col("n").cast("double").alias("n_terms"))
+    per = terms.groupBy("dataset").agg(F.hll_sketch_agg("term", lg_config_k).alias("sketch"))
+    each = per.select("dataset", F.hll_sketch_estimate("sketch").cast("double").alias("n_terms"))
+    overall = per.agg(F.hll_union_agg("sketch").alias("sketch")).select(
+        F.lit("*").alias("dataset"),
+        F.coalesce(F.hll_sketch_estimate("sketch").cast("double"), F.lit(0.0)).alias("n_terms"))
+    return each.unionByName(overall)
 
 
 def _search_index(spark: SparkSession, data_dir: str) -> DataFrame:

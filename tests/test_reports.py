@@ -124,7 +124,9 @@ def test_corpus_summary_by_dataset(spark, folder):
     assert collect(reports.corpus_summary_by_dataset(spark, folder)) == want
 
 
-def test_approx_distinct_terms(spark, folder):
+@pytest.mark.parametrize("where", ["odd_dir", "small_dir", "mid_dir"])
+def test_approx_distinct_terms(spark, request, where):
+    folder = request.getfixturevalue(where)
     per = defaultdict(set)
     for f in M.current_files(folder):
         terms = {M.fold(t) for t in M.utokens(M.decode(f["content"])) if t not in M.CORE}
