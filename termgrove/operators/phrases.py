@@ -72,10 +72,11 @@ def phrase_occurrences(texts: DataFrame, phrases: DataFrame, doc_col: str = "doc
     if ahocorasick is None:
         return None
     distinct = phrases.select("phrase_text").where(F.col("phrase_text") != "").distinct()
-    if distinct.limit(max_phrases + 1).count() > max_phrases:
+    # One job both proves the bound and fetches the phrases: at most max_phrases + 1 rows come back.
+    values = sorted(r["phrase_text"] for r in distinct.limit(max_phrases + 1).collect())
+    if len(values) > max_phrases:
         return None
     spark = texts.sparkSession
-    values = sorted(r["phrase_text"] for r in distinct.collect())
     bc = spark.sparkContext.broadcast(values)
     lines = texts.select(F.col(doc_col), F.explode(F.split(F.lower(F.col(text_col)), "\n")).alias("line"))
     schema = f"{doc_col} {texts.schema[doc_col].dataType.simpleString()}, phrase_text string"
