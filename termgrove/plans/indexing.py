@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from termgrove.functions.stemming import fold_plurals as fold_plurals_expr
 from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.operators import postings as P
+from termgrove.operators import stats as ST
 from termgrove.plans.common import corpus_index, current_docs, dump_lines
 from termgrove.session import broadcast_if_bounded, new_work_dir, spread
 from termgrove.sources.corpus import is_text_file
-from termgrove.sources.index_text import import_index, render_tab_lines, write_lines
+from termgrove.sources.index_text import import_index, render_sorted_lines, render_tab_lines, write_lines
 from termgrove.sources.stopword_files import clean_stop_words
 from termgrove.sources.tables import read_table
 
@@ -57,8 +58,22 @@ def _text_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_index_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequential profile: current '.txt' files, extended stop list, no stemming."""
-    return P.build_index(_text_docs(spark, data_dir), P.FILTERED)
+    """Sequential profile: current '.txt' files, extended stop list, no stemming.
+
+    The postings are written once; from them the globally sorted index text is
+    exported (terms in order, items sorted by name and separated by spaces), and
+    the run report is logged: files found, indexed and empty, distinct terms and
+    postings.
+    """
+    docs = _text_docs(spark, data_dir)
+    out = new_work_dir(spark, "build_index_filtered")
+    P.build_index(docs, P.FILTERED).write.mode("overwrite").parquet(out + "/postings")
+    postings = spark.read.parquet(out + "/postings")
+    render_sorted_lines(postings, out)
+    report = ST.index_stats(docs.select("path", "text")).first()
+    log.info("sequential build: %d files found, %d indexed, %d empty, %d distinct terms, %d postings",
+             report["n_files"], report["n_indexed"], report["n_empty"], report["n_terms"], report["n_postings"])
+    return postings
 
 
 def build_index_custom_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +101,19 @@ def build_index_custom_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_index_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plain profile over the dump files read line by line: ASCII words, nothing removed."""
+    """Plain profile over the dump files read line by line: ASCII words, nothing removed.
+
+    The postings are written once and exported as index text, one line per term
+    with tab-separated doc:tf items, hash-partitioned by term into one part file
+    per shuffle partition (reducer).
+    """
     lines = dump_lines(spark, data_dir).select("doc", F.col("line").alias("text"))
-    return P.build_index(lines, P.RAW)
+    out = new_work_dir(spark, "build_index_raw")
+    P.build_index(lines, P.RAW).write.mode("overwrite").parquet(out + "/postings")
+    postings = spark.read.parquet(out + "/postings")
+    reducers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_lines(render_tab_lines(postings), out + "/text", partitions=reducers)
+    return postings
 
 
 def build_index_lines_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import glob
+import logging
+import os
 from collections import Counter
 
 import pytest
@@ -37,8 +40,29 @@ def test_build_index_by_path_sums_to_name_index(spark, folder):
     assert M.as_rows(dict(by_name)) == M.as_rows(M.stemmed_index(folder))
 
 
-def test_build_index_filtered(spark, folder):
-    assert collect(indexing.build_index_filtered(spark, folder)) == M.as_rows(M.filtered_index(folder))
+def newest_output(spark, job: str) -> str:
+    """The folder the latest run of ``job`` wrote below the shared work folder."""
+    base = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    return sorted(glob.glob(f"{base}/termgrove/{job}-*"), key=os.path.getmtime)[-1]
+
+
+def text_parts(folder: str) -> list[list[str]]:
+    """The lines of each part file of a text output, in part order."""
+    out = []
+    for part in sorted(glob.glob(folder + "/part-*")):
+        with open(part, encoding="utf-8") as f:
+            out.append([line for line in f.read().split("\n") if line])
+    return out
+
+
+def test_build_index_filtered(spark, folder, caplog):
+    with caplog.at_level(logging.INFO, logger="termgrove.plans.indexing"):
+        got = collect(indexing.build_index_filtered(spark, folder))
+    assert got == M.as_rows(M.filtered_index(folder))
+    files = [f for f in M.current_files(folder) if M.is_txt(f["path"])]
+    assert any(f"{len(files)} files found" in r.getMessage() for r in caplog.records)
+    parts = text_parts(newest_output(spark, "build_index_filtered") + "/text")
+    assert [line for part in parts for line in part] == [line for _, _, line in M.sorted_lines(M.filtered_index(folder))]
 
 
 def test_build_index_custom_stop(spark, folder):
@@ -58,6 +82,10 @@ def test_build_index_custom_stop(spark, folder):
 
 def test_build_index_raw(spark, folder):
     assert collect(indexing.build_index_raw(spark, folder)) == M.as_rows(M.raw_index(folder))
+    parts = text_parts(newest_output(spark, "build_index_raw") + "/text")
+    assert 1 <= len(parts) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = [line for part in parts for line in part]
+    assert sorted(lines) == sorted(M.tab_lines(M.raw_index(folder)).values())
 
 
 def test_build_index_lines_stemmed_equals_whole_file_build(spark, folder):
