@@ -105,7 +105,10 @@ def read_lines(spark: SparkSession, paths, extensions=None, recursive: bool = Tr
     from 1 within their file, exactly: each split numbers its own lines in read
     order, and a split's offset is the line count of the earlier splits of the
     same file, taken from a small table with one row per split.  That costs a
-    second scan of the files, so builds that need no numbers leave it off.
+    second scan of the files, so builds that need no numbers leave it off; both
+    scans must see the same files, as they do for files that are not rewritten
+    while the job runs.  A re-run task numbers its split the same way, so the
+    numbers survive lost executors.
     """
     raw = _reader(spark, "text", extensions, recursive).load(paths)
     path = decoded_file_path().alias("path")
