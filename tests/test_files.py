@@ -8,7 +8,6 @@ import tempfile
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import model as M
 from termgrove.operators.postings import FILTERED, RAW

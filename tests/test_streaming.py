@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 import model as M
 from termgrove.plans import benchmarks, continuous, indexing, searching
-from termgrove.streaming import jobs as J
 from termgrove.streaming.path_index import current_postings, upsert_batch
 
 
