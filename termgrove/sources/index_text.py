@@ -9,6 +9,7 @@ writers leave them out of every line and report them separately.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,9 +94,16 @@ def render_sorted_lines(postings: DataFrame, out_path: str, doc_col: str = "doc"
                  F.array_join(F.transform("items", lambda x: F.concat(x["d"], F.lit(":"), x["tf"].cast("string"))),
                               " ")).alias("line"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lines.repartitionByRange(n, "term").sortWithinPartitions("term")
-    ordered.write.mode("overwrite").parquet(out_path + "/sorted")
-    ordered.select("line").write.mode("overwrite").text(out_path + "/text")
+    # Both outputs come from one grouping and one range shuffle: the ordered lines
+    # are kept (memory, spilling to disk) across the two writes.  A lost block is
+    # recomputed from the same shuffle, so the partition order does not change.
+    ordered = (lines.repartitionByRange(n, "term").sortWithinPartitions("term")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        ordered.write.mode("overwrite").parquet(out_path + "/sorted")
+        ordered.select("line").write.mode("overwrite").text(out_path + "/text")
+    finally:
+        ordered.unpersist()
     written = spark.read.parquet(out_path + "/sorted")
     numbered = _positions_by_file(written.withColumn("_all", F.lit(0)), ["_all"])
     return numbered.select((F.col("pos") + 1).cast("bigint").alias("line_no"), "term", "line")
