@@ -39,7 +39,7 @@ SAMPLE_TEXTS = 1000
 SAMPLE_TEXT_CHARS = 20_000
 FREQUENT_SHARE = 0.001
 DISCOUNTED = 5  # counts up to this are discounted
-BATCH_DOCS = 30_000
+BATCH_DOCS = 5000  # per row of packed pairs; at most 32,767
 START, END = np.uint64(0), np.uint64(1)
 IDS = pa.list_(pa.struct([("id", pa.string()), ("tokens", pa.int64()), ("held_out", pa.bool_())]))
 COUNTS = ["once", "twice", "three", "four", "five"]
@@ -182,7 +182,7 @@ def count_bucket(rows: pa.Table, frequent: Frequent) -> pa.Table:
     before, row = _decoded(rows["before"], "<u8")
     times = _decoded(rows["times"], "<u4")[0].astype(np.int64)
     place = _decoded(rows["places"], "<u2")[0]
-    pair = np.repeat(np.arange(len(word)), times)
+    pair = np.repeat(np.arange(len(word), dtype=np.int32), times)
     learned = times - np.bincount(pair, place & 1, len(word)).astype(np.int64)
 
     # Training counts of the pairs and of their words.
@@ -211,14 +211,17 @@ def count_bucket(rows: pa.Table, frequent: Frequent) -> pa.Table:
         contexts[column] = per_context(pair_counts[seen] == r)
 
     # Documents: logarithms that need no further table, and tallies of what does.
-    count, of_word = pair_count[pair], word_count[pair]
     starts = np.cumsum([0, *rows["docs"].to_pylist()])
-    slot = starts[row[pair]] + (place >> 1)
+    slot = starts[row].astype(np.int32)[pair] + (place >> 1)
     size = int(starts[-1])
-    logs = [np.log10(of_word + 1.0), np.log10(np.where(count > 0, count, np.maximum(of_word, 1)))]
-    logs = np.stack([np.bincount(slot, x, size) for x in logs], 1).astype("<f4")
-    events = [count == r for r in range(1, DISCOUNTED + 1)] + [(count == 0) & (of_word > 0), of_word == 0]
-    tallies = np.stack([np.bincount(slot[e], minlength=size) for e in events], 1)
+    logs = np.empty((size, 2), "<f4")
+    logs[:, 0] = np.bincount(slot, np.log10(word_count + 1.0)[pair], size)
+    logs[:, 1] = np.bincount(slot, np.log10(np.where(pair_count > 0, pair_count, np.maximum(word_count, 1)))[pair], size)
+    # Per occurrence: 0 to 4 for a discounted count, 5 for backing off to a known word, 6 to an unknown one, 7 else.
+    backs_off = np.where(word_count > 0, DISCOUNTED, DISCOUNTED + 1)
+    event = np.where(pair_count == 0, backs_off, np.where(pair_count <= DISCOUNTED, pair_count - 1, DISCOUNTED + 2)).astype(np.int8)
+    events = DISCOUNTED + 3
+    tallies = np.bincount(slot * np.int64(events) + event[pair], minlength=size * events).reshape(size, events)[:, :-1]
     spans = list(zip(starts[:-1], starts[1:], strict=True))
     documents = {
         "batch": rows["batch"],
@@ -226,7 +229,7 @@ def count_bucket(rows: pa.Table, frequent: Frequent) -> pa.Table:
         "logs": [logs[a:b].tobytes() for a, b in spans],
         "tallies": [tallies[a:b].astype("<u2" if tallies[a:b].max() < 1 << 16 else "<u4").tobytes() for a, b in spans],
     }
-    off = np.flatnonzero(count == 0)
+    off = np.flatnonzero((pair_count == 0)[pair])
     backoff = {
         "batch": rows["batch"].to_numpy()[row[pair[off]]],
         "place": (place[off] >> 1).astype(np.int32),
