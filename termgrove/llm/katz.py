@@ -39,7 +39,7 @@ SAMPLE_TEXTS = 1000
 SAMPLE_TEXT_CHARS = 20_000
 FREQUENT_SHARE = 0.001
 DISCOUNTED = 5  # counts up to this are discounted
-BATCH_DOCS = 5000  # per row of packed pairs; at most 32,767
+BATCH_DOCS = 2000  # per row of packed pairs; at most 32,767
 START, END = np.uint64(0), np.uint64(1)
 IDS = pa.list_(pa.struct([("id", pa.string()), ("tokens", pa.int64()), ("held_out", pa.bool_())]))
 COUNTS = ["once", "twice", "three", "four", "five"]
@@ -282,7 +282,7 @@ def score_texts(docs: DataFrame, held_out: Column, buckets: int | None = None) -
     spark = docs.sparkSession
     rows = docs.select("doc_id", whole_text().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     frequent = frequent_words(rows)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     path, columns = new_work_dir(spark, "katz"), from_arrow_schema(COUNTED)
     counted = pair_buckets(rows, frequent, buckets).groupBy("bucket").applyInArrow(lambda b: count_bucket(b, frequent), columns)
     counted.write.partitionBy("kind").parquet(path)
