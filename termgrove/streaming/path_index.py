@@ -97,26 +97,23 @@ def current_postings(spark: SparkSession, store: str) -> DataFrame:
 
 
 class BatchLog:
-    """Progress of a batch-by-batch job: which batch keys are committed, kept as marker files.
+    """Progress of a batch-by-batch job, kept as marker files ``<number>.<mark>``.
 
-    ``done(key)`` is true once ``commit(key)`` ran; a job that stops between a
-    batch's writes and its commit simply runs that batch again.
+    A batch's mark says what it took in.  Numbers grow over all runs, and a job that
+    stops between a batch's writes and its commit gives the same number out again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def _fs_path(self, name: str):
-        jvm = self.spark.sparkContext._jvm
-        hconf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-        return p.getFileSystem(hconf), p
-
-    def done(self, key: int) -> bool:
-        fs, p = self._fs_path(f"batch-{key}.done")
-        return bool(fs.exists(p))
-
-    def commit(self, key: int) -> None:
-        fs, p = self._fs_path(f"batch-{key}.done")
-        fs.create(p, True).close()
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._folder = self._path(folder)
+        self._fs = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs.mkdirs(self._folder)
+        names = [f.getPath().getName().split(".", 1) for f in self._fs.listStatus(self._folder)]
+        self.marks = {mark for _, mark in names}
+        self.next_number = max((int(number) for number, _ in names), default=-1) + 1
+
+    def commit(self, mark: str) -> None:
+        self._fs.create(self._path(self._folder, f"{self.next_number}.{mark}"), True).close()
+        self.marks.add(mark)
+        self.next_number += 1

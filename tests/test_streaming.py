@@ -44,6 +44,16 @@ def test_incremental_upsert_resumes_and_reruns_idempotently(spark, odd_dir):
     assert collect(current_postings(spark, store).select("term", "path", "tf", "file_id")) == first
 
 
+def test_rows_listed_later_in_a_committed_slice_are_taken_up(spark, odd_dir):
+    store, partial = tempfile.mkdtemp(prefix="upsert-"), tempfile.mkdtemp(prefix="partial-")
+    listing = spark.read.parquet(f"{odd_dir}/corpus_files.parquet")
+    listing.where(F.xxhash64("path") % 2 == 0).write.parquet(f"{partial}/corpus_files.parquet")
+    before = collect(continuous.incremental_index_upsert(spark, partial, store=store))
+    after = collect(continuous.incremental_index_upsert(spark, odd_dir, store=store))
+    assert len(before) < len(after)
+    assert after == by_path_with_ids(odd_dir)
+
+
 def _listing_rows(spark, rows):
     schema = ("file_id bigint, path string, modified_at timestamp, listed_at timestamp, length bigint, "
               "content binary")
