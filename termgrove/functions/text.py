@@ -16,17 +16,27 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _replace_all(text: Column, *pairs: tuple[str, str]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def decode_utf8_lenient(content) -> Column:
     """Decode bytes as UTF-8, dropping every invalid byte sequence; null reads as ''.
 
-    Valid input is returned untouched (a genuine U+FFFD or a leading byte-order
-    mark survives); for invalid input each ill-formed subsequence is dropped.
+    Everything else is kept, a genuine U+FFFD or a leading byte-order mark included.
+    Repairing marks each ill-formed subsequence with U+FFFD, so genuine ones are spelled
+    as two private characters meanwhile.
     """
     raw = col_of(content).cast("string")
+    hidden = _replace_all(raw, ("\ue000", "\ue000\ue001"), ("\ufffd", "\ue000\ue002"))
+    repaired = _replace_all(
+        F.make_valid_utf8(hidden), ("\ufffd", ""), ("\ue000\ue002", "\ufffd"), ("\ue000\ue001", "\ue000"))
     return (
         F.when(raw.isNull(), F.lit(""))
         .when(F.is_valid_utf8(raw), raw)
-        .otherwise(F.replace(F.make_valid_utf8(raw), F.lit("�"), F.lit("")))
+        .otherwise(repaired)
     )
 
 
