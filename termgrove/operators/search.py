@@ -286,9 +286,8 @@ def search_request(index: DataFrame | None, texts: DataFrame | None, query: str,
     cands = checkpoint_table(match_candidates(index, groups, doc_col))
     pruned = prune_for_top_k(cands, k, doc_col)
     needed = pruned.unionByName(cands.where("all_terms")).distinct()
-    ranked = rank_within(score_candidates(needed, groups, texts, doc_col, text_col), None, doc_col)
-    out = ranked.where((F.col("rank") <= k) | F.col("all_terms"))
-    return out.select(
-        doc_col,
-        F.when(F.col("rank") <= k, F.col("rank")).cast("int").alias("rank"),
-        "score", "all_terms")
+    scored = checkpoint_table(score_candidates(needed, groups, texts, doc_col, text_col), "scored")
+    # Every task keeps its k best, so the set of matches is never sorted as a whole.
+    best = rank_within(scored.orderBy(F.col("score").desc(), F.col(doc_col)).limit(k), k, doc_col)
+    ranked = scored.join(F.broadcast(best.select(doc_col, F.col("rank").cast("int"))), doc_col, "left")
+    return ranked.where(F.col("rank").isNotNull() | F.col("all_terms")).select(doc_col, "rank", "score", "all_terms")

@@ -163,19 +163,8 @@ def query_term_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         "term", "n_queries", "n_occurrences", F.coalesce(F.col("df"), F.lit(0)).cast("bigint").alias("df"))
 
 
-def popular_query(spark: SparkSession, data_dir: str) -> str:
-    """The most frequent logged query with at least one non-stop word (ties: smallest text)."""
-    sigs = S.query_signatures(_search_log(spark, data_dir)).select("query_id")
-    log = _search_log(spark, data_dir).join(sigs, "query_id", "left_semi")
-    row = (log.groupBy("query").count().orderBy(F.col("count").desc(), F.col("query").asc()).limit(1).collect())
-    if not row:
-        raise ValueError("the search log holds no searchable query")
-    return row[0]["query"]
-
-
-def search_request(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
-    """One typed query (by default the log's most popular one): top five plus the AND set."""
-    q = popular_query(spark, data_dir) if query is None else query
+def search_request(spark: SparkSession, data_dir: str, query: str = "cloud computing") -> DataFrame:
+    """One typed query: its top five documents and every document that holds all its stems."""
     docs = current_docs(spark, data_dir)
     index = search_index(spark, data_dir, docs=docs)
-    return S.search_request(index, docs.select("doc", "text"), q)
+    return S.search_request(index, docs.select("doc", "text"), query)

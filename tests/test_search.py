@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter, defaultdict
 
 import pytest
@@ -130,6 +131,12 @@ def test_search_request(spark, folder):
     assert collect(searching.search_request(spark, folder, q)) == want
 
 
+def test_search_request_reads_the_corpus_alone(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="corpus-only-")
+    spark.read.parquet(f"{odd_dir}/corpus_files.parquet").write.parquet(f"{folder}/corpus_files.parquet")
+    assert collect(searching.search_request(spark, folder)) == collect(searching.search_request(spark, odd_dir, "cloud computing"))
+
+
 def test_search_request_needs_an_index(spark):
     with pytest.raises(ValueError, match="no index"):
         S.search_request(None, None, "cloud")
