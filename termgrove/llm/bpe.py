@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,6 +21,9 @@ PIECE = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+
 CONTRACTION = re.compile(r"'(?:[stmd]|re|ve|ll)")
 SPACE_RUN = re.compile(r"\s{2,}(?=\S)")
 CACHE_PIECES = 250_000
+SHORT_PIECE = 64
+# Signed changes of a count as single bytes.
+STEPS = {n: bytes([n & 255]) for n in range(-128, 128)}
 
 
 class BpeEncoder:
@@ -32,7 +36,7 @@ class BpeEncoder:
         self.specials = set(specials)
         self._ids: dict[str, bytes] = {}
         self._steps: dict[str, bytes] = {}
-        self._prefixes: dict[str, tuple[int, str]] = {"": (0, "")}
+        self._prefixes: dict[str, tuple[bytes, int, str]] = {"": (b"", 0, "")}
         self._pairs: dict[tuple[str, str], bool] = {}
         self._vocabulary = self.tokenizer.get_vocab()
         self._longest = max(map(len, self._vocabulary))
@@ -79,40 +83,57 @@ class BpeEncoder:
             self._pairs[left, right] = known
         return known
 
-    def _prefix(self, mapped: str) -> tuple[int, str]:
-        """Token count and last token of a piece prefix, from those of shorter prefixes.
+    def _short_steps(self, mapped: str) -> bytes:
+        """Per byte of a piece, the change of its token count.
 
-        The last token of an encoding is the one suffix that BPE keeps apart from the
-        last token of what precedes it.
+        The last token of an encoding is the longest suffix that BPE keeps apart from the
+        last token of what precedes it.  Words share many prefixes, so each one's steps,
+        count and last token are kept.
         """
-        known = self._prefixes.get(mapped)
-        if known is None:
-            for start in range(max(0, len(mapped) - self._longest), len(mapped)):
-                token = mapped[start:]
-                if token in self._vocabulary:
-                    count, last = self._prefixes.get(mapped[:start]) or self._prefix(mapped[:start])
-                    if not last or self._fits(last, token):
-                        known = (count + 1, token)
+        known = self._prefixes
+        end = len(mapped)
+        while (found := known.get(mapped[:end])) is None:
+            end -= 1
+        steps, count, last = found
+        for end in range(end + 1, len(mapped) + 1):
+            for start in range(end):
+                last = mapped[start:end]
+                if last in self._vocabulary:
+                    before = known[mapped[:start]]
+                    if not start or self._fits(before[2], last):
                         break
-            self._prefixes[mapped] = known
-        return known
+            steps += STEPS[before[1] + 1 - count]
+            count = before[1] + 1
+            known[mapped[:end]] = steps, count, last
+        return steps
+
+    def _long_steps(self, mapped: str) -> bytes:
+        """The same for a long piece, in memory that grows with its length only."""
+        counts, lasts = [0], [""]
+        for end in range(1, len(mapped) + 1):
+            for start in range(max(0, end - self._longest), end):
+                token = mapped[start:end]
+                if token in self._vocabulary and (not start or self._fits(lasts[start], token)):
+                    break
+            counts.append(counts[start] + 1)
+            lasts.append(token)
+        return b"".join(STEPS[after - before] for before, after in zip(counts, counts[1:], strict=False))
 
     def _piece_steps(self, pieces: list[str]) -> list[bytes]:
         if len(self._prefixes) > 2 * CACHE_PIECES:
-            self._prefixes = {"": (0, "")}
+            self._prefixes = {"": (b"", 0, "")}
         out = []
         for piece in pieces:
-            if CONTRACTION.fullmatch(piece):  # a cut contraction is no longer one piece
-                counts = [self.count(piece[:i]) for i in range(1, len(piece) + 1)]
-            else:
-                mapped = "".join(map(BYTE_CHARS.__getitem__, piece.encode()))
-                ends = range(1, len(mapped) + 1) if len(mapped) == len(piece) else np.cumsum([len(c.encode()) for c in piece])
-                if len(mapped) > self._longest:  # shorter prefixes first, so that the recursion stays shallow
-                    for i in range(1, len(mapped)):
-                        self._prefix(mapped[:i])
-                known = self._prefixes
-                counts = [(known.get(mapped[:e]) or self._prefix(mapped[:e]))[0] for e in ends]
-            out.append(bytes([(b - a) & 255 for a, b in zip([0, *counts], counts, strict=False)]))
+            if piece[0] == "'" and CONTRACTION.fullmatch(piece):  # a cut contraction is no longer one piece
+                counts = [0, *(self.count(piece[:i]) for i in range(1, len(piece) + 1))]
+                out.append(b"".join(STEPS[after - before] for before, after in zip(counts, counts[1:], strict=False)))
+                continue
+            mapped = piece.encode().decode("latin-1").translate(BYTE_CHARS)
+            steps = self._short_steps(mapped) if len(mapped) <= SHORT_PIECE else self._long_steps(mapped)
+            if len(steps) > len(piece):  # add up the bytes of each character
+                ends = [0, *accumulate(len(c.encode()) for c in piece)]
+                steps = bytes([sum(steps[a:b]) & 255 for a, b in zip(ends, ends[1:], strict=False)])
+            out.append(steps)
         return out
 
     def count(self, text: str) -> int:
@@ -144,11 +165,11 @@ class BpeEncoder:
         return np.concatenate(out) if len(out) != 1 else out[0]
 
 
-def _byte_chars() -> list[str]:
+def _byte_chars() -> dict[int, str]:
     """The printable character that byte-level BPE vocabularies use for each byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     spare = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
+    return {b: chr(b) if b in printable else chr(next(spare)) for b in range(256)}
 
 
 BYTE_CHARS = _byte_chars()

@@ -43,6 +43,15 @@ def test_every_prefix_has_its_exact_count(path):
         assert counts.tolist() == [len(tokenizer.encode(text[:n], add_special_tokens=False).ids) for n in range(1, len(text) + 1)], text
 
 
+def test_long_pieces_have_exact_prefix_counts(path):
+    tokenizer = Tokenizer.from_file(path)
+    piece = "".join(chr(97 + i * i * 7 % 26) for i in range(300)) + "é" * 50
+    counts = np.cumsum(encoder(path).prefix_steps(piece), dtype=int)
+    assert counts.tolist() == [len(tokenizer.encode(piece[:n], add_special_tokens=False).ids) for n in range(1, len(piece) + 1)]
+    word = "x" * 200_000
+    assert encoder(path).prefix_steps(word).sum(dtype=int) == len(tokenizer.encode(word, add_special_tokens=False).ids)
+
+
 def test_encoded_ids_equal_the_tokenizer(path):
     tokenizer = Tokenizer.from_file(path)
     for text in TEXTS:
