@@ -12,10 +12,10 @@ from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.operators import postings as P
 from termgrove.operators import stats as ST
 from termgrove.plans.common import corpus_index, current_docs, dump_lines
-from termgrove.session import broadcast_if_bounded, new_work_dir, spread
+from termgrove.session import broadcast_if_bounded, new_work_dir, reducers, spread
 from termgrove.sources.corpus import is_text_file
 from termgrove.sources.index_text import import_index, render_sorted_lines, render_tab_lines, write_lines
-from termgrove.sources.stopword_files import clean_stop_words
+from termgrove.sources.stopword_files import clean_stop_words, log_list_sizes
 from termgrove.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -28,14 +28,14 @@ def _write_and_read(postings: DataFrame, job: str, doc_col: str = "doc") -> tupl
     return spark.read.parquet(out + "/postings"), out
 
 
-def build_index_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_index_stemmed(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Default build over the current corpus, keyed by base name.
 
     Writes the postings clustered by term and the tab-separated index text
-    (one line per term, one file per partition) next to them.
+    (one line per term, in ``partitions`` part files) next to them.
     """
     postings, out = _write_and_read(corpus_index(spark, data_dir, P.STEMMED), "build_index_stemmed")
-    write_lines(render_tab_lines(postings), out + "/text")
+    write_lines(render_tab_lines(postings), out + "/text", partitions or reducers(spark))
     return postings
 
 
@@ -85,11 +85,9 @@ def build_index_custom_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stop_lines = read_table(spark, data_dir, "stopword_lines")
     words = clean_stop_words(stop_lines)
-    for row in words.groupBy("list_name").count().collect():
-        log.info("stop list %s: %d words", row["list_name"], row["count"])
     # The stop-word file set is fixed in size, so its list names are collected and
     # every posting is fanned out to each list with an explode, not a join.
-    names = sorted(r["list_name"] for r in stop_lines.select("list_name").distinct().collect())
+    names = sorted(log_list_sizes(stop_lines))
     tokens = P.token_stream(_text_docs(spark, data_dir), ["doc"], "text", "unicode")
     per_doc = tokens.groupBy(F.col("token").alias("term"), "doc").agg(F.count(F.lit(1)).alias("tf"))
     fanned = per_doc.select(F.explode(F.array(*[F.lit(n) for n in names])).alias("list_name"), "term", "doc", "tf")
@@ -111,8 +109,7 @@ def build_index_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "build_index_raw")
     P.build_index(lines, P.RAW).write.mode("overwrite").parquet(out + "/postings")
     postings = spark.read.parquet(out + "/postings")
-    reducers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_lines(render_tab_lines(postings), out + "/text", partitions=reducers)
+    write_lines(render_tab_lines(postings), out + "/text", reducers(spark))
     return postings
 
 

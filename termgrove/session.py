@@ -42,6 +42,11 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/termgrove/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def reducers(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 

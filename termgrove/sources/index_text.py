@@ -132,9 +132,9 @@ def render_capped_lines(postings: DataFrame, work_path: str, max_items: int = 10
                         F.concat(F.col("term"), F.lit("\t"), F.array_join("items", "\t")).alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str, partitions: int | None = None, key: str = "term") -> None:
-    """Write the ``line`` column as text; with ``partitions``, hash-partition by ``key`` first."""
-    df = lines.repartition(partitions, key) if partitions else lines
+def write_lines(lines: DataFrame, path: str, partitions: int | None = None, *keys: str) -> None:
+    """Write the ``line`` column as text; with ``partitions``, hash-partition by ``keys`` (the term) first."""
+    df = lines.repartition(partitions, *(keys or ["term"])) if partitions else lines
     df.select("line").write.mode("overwrite").text(path)
 
 

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 import model as M
-from termgrove.plans import indexing
+from termgrove.plans import exchange, indexing
 
 DIRS = ["odd_dir", "small_dir"]
 
@@ -65,7 +65,7 @@ def test_build_index_filtered(spark, folder, caplog):
     assert [line for part in parts for line in part] == [line for _, _, line in M.sorted_lines(M.filtered_index(folder))]
 
 
-def test_build_index_custom_stop(spark, folder):
+def test_build_index_custom_stop(spark, folder, caplog):
     lists = {}
     for r in M.rows(folder, "stopword_lines"):
         w = M.regex.sub(r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "", r["line"]).lower()
@@ -77,7 +77,19 @@ def test_build_index_custom_stop(spark, folder):
     for name, stop in lists.items():
         for (t, d), tf in M.postings_of(docs, stop, lambda t: t).items():
             want.add((name, t, d, tf))
-    assert collect(indexing.build_index_custom_stop(spark, folder)) == want
+    with caplog.at_level(logging.INFO, logger="termgrove.sources.stopword_files"):
+        assert collect(indexing.build_index_custom_stop(spark, folder)) == want
+    logged = [r.getMessage() for r in caplog.records]
+    assert logged == [f"stop list {name}: {len(stop)} words" for name, stop in sorted(lists.items())]
+
+
+@pytest.mark.parametrize(("job", "build"), [("build_index_stemmed", indexing.build_index_stemmed), ("export_index_tab", exchange.export_index_tab)])
+def test_index_text_comes_in_the_chosen_number_of_files(spark, small_dir, job, build):
+    build(spark, small_dir, partitions=5)
+    parts = text_parts(newest_output(spark, job) + "/text")
+    assert len(parts) == 5
+    lines = [line for part in parts for line in part]
+    assert sorted(lines) == sorted(M.tab_lines(M.stemmed_index(small_dir)).values())
 
 
 def test_build_index_raw(spark, folder):
