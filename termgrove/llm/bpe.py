@@ -8,6 +8,7 @@ recur all the time, so each worker encodes a piece once and joins the stored ids
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
 from itertools import accumulate
 
@@ -48,26 +49,25 @@ class BpeEncoder:
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def _looked_up(self, cache: dict[str, bytes], pieces: list[str], fill) -> bytes:
-        try:
-            return b"".join([cache[p] for p in pieces])
-        except KeyError:
-            missing = [p for p in dict.fromkeys(pieces) if p not in cache]
+        found = list(map(cache.get, pieces))
+        if None in found:
+            missing = list(dict.fromkeys([p for p, x in zip(pieces, found, strict=True) if x is None]))
             new = dict(zip(missing, fill(missing), strict=True))
             if len(cache) < CACHE_PIECES:  # common pieces come early; later rare ones are not kept
                 cache.update(new)
-            return b"".join([cache[p] if p in cache else new[p] for p in pieces])
+            found = [new[p] if x is None else x for p, x in zip(pieces, found, strict=True)]
+        return b"".join(found)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(found.word_ids, np.arange(len(pieces) + 1))).tolist()
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+        tokenize = self.tokenizer.model.tokenize
+        found = [[t.id for t in tokenize(_mapped(p))] for p in pieces]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         parts = self.special.split(text) if self.special and "<" in text else [text]
         return b"".join(
-            self._encode_pieces([p])[0] if p in self.specials else self._looked_up(self._ids, self.pieces(p), self._encode_pieces)
+            struct.pack("<I", self.tokenizer.token_to_id(p)) if p in self.specials else self._looked_up(self._ids, self.pieces(p), self._encode_pieces)
             for p in parts
         )
 
@@ -128,7 +128,7 @@ class BpeEncoder:
                 counts = [0, *(self.count(piece[:i]) for i in range(1, len(piece) + 1))]
                 out.append(b"".join(STEPS[after - before] for before, after in zip(counts, counts[1:], strict=False)))
                 continue
-            mapped = piece.encode().decode("latin-1").translate(BYTE_CHARS)
+            mapped = _mapped(piece)
             steps = self._short_steps(mapped) if len(mapped) <= SHORT_PIECE else self._long_steps(mapped)
             if len(steps) > len(piece):  # add up the bytes of each character
                 ends = [0, *accumulate(len(c.encode()) for c in piece)]
@@ -175,6 +175,11 @@ def _byte_chars() -> dict[int, str]:
 BYTE_CHARS = _byte_chars()
 
 
+def _mapped(piece: str) -> str:
+    """A piece as the vocabulary spells it, one character for each byte."""
+    return piece.encode().decode("latin-1").translate(BYTE_CHARS)
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> BpeEncoder:
     """One encoder per worker process and tokenizer file."""
