@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.text import base_name, segment_after
 from termgrove.operators.postings import STEMMED, Profile, build_index
-from termgrove.sources.corpus import CORPUS_ROOT, current_files, read_corpus_listing, read_documents_lenient
+from termgrove.sources.corpus import CORPUS_ROOT, read_corpus_listing, read_documents_lenient
 from termgrove.session import spread
 from termgrove.sources.tables import read_table, table_path
 
@@ -18,7 +18,7 @@ def corpus_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, file_id, doc, text) for the current version of every corpus path."""
-    return spread(read_documents_lenient(corpus_listing(spark, data_dir)))
+    return read_documents_lenient(corpus_listing(spark, data_dir))
 
 
 def corpus_index(spark: SparkSession, data_dir: str, profile: Profile = STEMMED, normalize: bool = False,
@@ -30,20 +30,11 @@ def corpus_index(spark: SparkSession, data_dir: str, profile: Profile = STEMMED,
     return build_index(docs, profile, normalize=normalize)
 
 
-def phrase_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(doc, text) of current corpus files, for the literal-phrase test."""
-    return current_docs(spark, data_dir).select("doc", "text")
-
-
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """(path, line_no, line, doc) of the dump files, doc being the base name."""
     return spread(read_table(spark, data_dir, "dump_lines")).withColumn("doc", base_name("path"))
 
 
-def current_binary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_files(corpus_listing(spark, data_dir))
-
-
 def dataset_keyed_docs(docs: DataFrame) -> DataFrame:
     """(doc, text) with ``doc`` = '<dataset>/<base name>', the dataset being the folder below the corpus root.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from termgrove.functions.stopwords import EXTENDED_STOP_WORDS
 from termgrove.operators import search as S
 from termgrove.operators.postings import FILTERED, RAW, STEMMED, Profile, build_index, store_postings
-from termgrove.session import broadcast_if_bounded, spread
+from termgrove.session import broadcast_if_bounded
 from termgrove.sources.corpus import read_documents_lenient
 from termgrove.sources.files import read_folder_listing, read_index_text, read_lines
 from termgrove.sources.index_text import import_index, render_tab_lines, write_lines
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 def folder_documents(spark: SparkSession, root: str, extensions=("txt",)) -> DataFrame:
     """(path, file_id, doc, text) of every file below ``root``, decoded leniently as UTF-8."""
-    return spread(read_documents_lenient(read_folder_listing(spark, root, extensions)))
+    return read_documents_lenient(read_folder_listing(spark, root, extensions))
 
 
 def index_folder(spark: SparkSession, root: str, profile: Profile = STEMMED, extensions=("txt",),

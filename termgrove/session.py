@@ -66,9 +66,9 @@ def _value_bytes(field) -> Column:
 def proven_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
     """True when one aggregate proves ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The job reads at most ``max_rows + 1`` rows of ``df`` and sums their size
-    (string and binary values by their length, other values as eight bytes, plus
-    eight per value of overhead).
+    Every task counts its own rows and sums their size (string and binary values by
+    their length, other values as eight bytes, plus eight per value of overhead), so
+    only one pair of numbers per task is moved.
     """
     spark = df.sparkSession
     rows_limit = broadcast_row_limit(spark) if max_rows is None else max_rows
@@ -76,7 +76,7 @@ def proven_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | No
     if rows_limit <= 0 or bytes_limit <= 0:
         return False
     size = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0).cast("bigint"))
-    probe = df.limit(rows_limit + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
     return probe["n"] <= rows_limit and (probe["b"] or 0) <= bytes_limit
 
 
@@ -107,7 +107,8 @@ def spread(df: DataFrame) -> DataFrame:
     A small table stored as one row group is read by a single task, which then
     tokenises everything alone; a round-robin repartition lets every core work.
     Large inputs already have at least that many partitions and pass unchanged,
-    so nothing big is shuffled for this.
+    so nothing big is shuffled for this.  Meant for a bare table scan: counting the
+    partitions of a plan with a shuffle would run that shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

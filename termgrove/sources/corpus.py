@@ -6,18 +6,20 @@ one with the latest ``modified_at`` (ties: larger ``file_id``), whatever order t
 rows were listed in.
 
 The version choice looks only at narrow columns (path, file_id, modified_at and
-the row identity), so the bytes are never shuffled to pick a winner: the winning
-row identities are broadcast to the scan when a count proves them small, and only
-beyond that bound does Spark shuffle-join them.
+the row identity).  The rows it finds superseded are then taken out of the scan by
+broadcast anti joins, each over a stretch of the source files that holds a bounded
+number of them, so the bytes stay where they are read whatever the listing's size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.functions.text import base_name, decode_utf8_lenient, parent_folder
-from termgrove.session import broadcast_if_bounded
+from termgrove.functions.text import base_name, decode_utf8_lenient
+from termgrove.session import broadcast_byte_limit, broadcast_row_limit, checkpoint_table, spread
 from termgrove.sources.tables import ROW_FILE, ROW_INDEX, read_with_row_identity
 
 CORPUS_ROOT = "/data/corpus"
@@ -64,12 +66,54 @@ def current_listing(listing: DataFrame, with_versions: bool = False) -> DataFram
     return out.select(*cols)
 
 
+def _from_position(file: str, row: int) -> Column:
+    """Rows at or after a position; the bare comparison of names lets the scan skip whole files."""
+    return (F.col(ROW_FILE) >= file) & ((F.col(ROW_FILE) > file) | (F.col(ROW_INDEX) >= row))
+
+
+def _before_position(file: str, row: int) -> Column:
+    return (F.col(ROW_FILE) <= file) & ((F.col(ROW_FILE) < file) | (F.col(ROW_INDEX) < row))
+
+
+def _cut_positions(rows: DataFrame, max_rows: int) -> list[tuple[str, int]]:
+    """Positions (file, row) that cut ``rows`` into stretches of at most ``max_rows`` rows.
+
+    Rows are counted per run of ``max_rows`` positions within a file, so no single run
+    exceeds the bound; a file gives one count, or a few when it is very long.
+    """
+    start = F.col(ROW_INDEX) - F.col(ROW_INDEX) % F.lit(max_rows)
+    runs = rows.groupBy(ROW_FILE, start.alias("start")).agg(F.count(F.lit(1)).alias("n"))
+    cuts, held = [], 0
+    for run in runs.orderBy(ROW_FILE, "start").collect():
+        if held + run["n"] > max_rows:
+            cuts.append((run[ROW_FILE], run["start"]))
+            held = 0
+        held += run["n"]
+    return cuts
+
+
 def current_files(listing: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
-    """The listing restricted to exactly one row (with content) per path: its current version."""
+    """The listing restricted to exactly one row (with content) per path: its current version.
+
+    ``max_broadcast_rows`` bounds the superseded rows that one join broadcasts (by
+    default the session's broadcast limits); more of them mean more joins, each over
+    its own stretch of the source files.
+    """
     listing = _ensure_row_identity(listing)
-    keys = current_listing(listing).select(ROW_FILE, ROW_INDEX)
-    keys = broadcast_if_bounded(keys, max_broadcast_rows)
-    return listing.join(keys, [ROW_FILE, ROW_INDEX], "left_semi")
+    spark, keys = listing.sparkSession, [ROW_FILE, ROW_INDEX]
+    winners = current_listing(listing).select(*keys)
+    superseded = checkpoint_table(listing.select(*keys).join(winners, keys, "left_anti"), "superseded-rows")
+    longest = superseded.agg(F.max(F.octet_length(ROW_FILE))).first()[0]
+    rows = spread(listing)
+    if longest is None:
+        return rows
+    by_bytes = broadcast_byte_limit(spark) // (longest + 24)
+    cuts = _cut_positions(superseded, max(1, min(max_broadcast_rows or broadcast_row_limit(spark), by_bytes)))
+    stretches = []
+    for start, end in zip([None, *cuts], [*cuts, None]):
+        inside = (_from_position(*start) if start else F.lit(True)) & (_before_position(*end) if end else F.lit(True))
+        stretches.append(rows.where(inside).join(F.broadcast(superseded.where(inside)), keys, "left_anti"))
+    return reduce(DataFrame.unionByName, stretches)
 
 
 def read_documents_lenient(listing: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
@@ -86,11 +130,7 @@ def read_documents_lenient(listing: DataFrame, max_broadcast_rows: int | None =
     )
 
 
-def is_text_file(path_col="path") -> F.Column:
+def is_text_file(path_col="path") -> Column:
     """Names ending '.txt' (case-sensitive) that do not start with '.'."""
     name = base_name(path_col)
     return name.endswith(".txt") & ~name.startswith(".")
-
-
-def with_folder(df: DataFrame, path_col: str = "path") -> DataFrame:
-    return df.withColumn("folder", parent_folder(path_col))

@@ -15,9 +15,8 @@ re-running batch N (after a stop, or on purpose) gives the same store: progress
 recorded by the caller (a streaming checkpoint or :class:`BatchLog`) plus this
 rule make every listing row count exactly once.
 
-Only narrow columns are aggregated to choose versions; the file bytes are
-filtered by a semi join on the winning ``(path, file_id)`` and tokenised where
-they are read.  Identical copies of one listing row are counted once by dividing
+Only narrow columns are aggregated to choose versions; the file bytes are tokenised
+where they are read, and the counted terms meet the winning ``(path, file_id)``.  Identical copies of one listing row are counted once by dividing
 by the number of copies, which avoids shuffling the bytes to de-duplicate them.
 """
 
@@ -70,15 +69,14 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: str, profile: Profile =
     vdir = f"{store}/versions/batch_id={batch_id}"
     cand.select(*VERSION_COLUMNS, "n_copies").write.mode("overwrite").parquet(vdir)
     accepted = spark.read.parquet(vdir)
-    winners = rows.join(broadcast_if_bounded(accepted.select("path", "file_id", "n_copies")),
-                        ["path", "file_id"])
-    docs = winners.select("path", "file_id", "n_copies", decode_utf8_lenient("content").alias("text"))
-    toks = token_stream(docs, ["path", "file_id", "n_copies"], "text", profile.tokenizer)
+    docs = rows.select("path", "file_id", decode_utf8_lenient("content").alias("text"))
+    toks = token_stream(docs, ["path", "file_id"], "text", profile.tokenizer)
     if profile.stop_words:
         toks = toks.where(~F.col("token").isin(list(profile.stop_words)))
-    terms = toks.select("path", "file_id", "n_copies", stem_column("token", profile.stemmer).alias("term"))
-    postings = terms.groupBy("term", "path", "file_id", "n_copies").agg(F.count(F.lit(1)).alias("n"))
-    postings = postings.select(
+    terms = toks.select("path", "file_id", stem_column("token", profile.stemmer).alias("term"))
+    counted = terms.groupBy("term", "path", "file_id").agg(F.count(F.lit(1)).alias("n"))
+    winners = broadcast_if_bounded(accepted.select("path", "file_id", "n_copies"))
+    postings = counted.join(winners, ["path", "file_id"]).select(
         "term", "path", base_name("path").alias("doc"),
         (F.col("n") / F.col("n_copies")).cast("bigint").alias("tf"), "file_id")
     postings.write.mode("overwrite").parquet(f"{store}/postings/batch_id={batch_id}")
