@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.stemming import fold_plurals
 from termgrove.functions.stopwords import CORE_STOP_WORDS, EXTENDED_STOP_WORDS
-from termgrove.functions.text import base_name, parent_folder, strip_white_space
+from termgrove.functions.text import strip_white_space
 from termgrove.functions.tokens import tokens
 from termgrove.session import checkpoint_table
 
@@ -43,24 +43,19 @@ def index_stats(files: DataFrame, stop_words=EXTENDED_STOP_WORDS) -> DataFrame:
     """One row: files found, indexed and empty, distinct kept tokens, and postings.
 
     ``n_postings`` counts distinct kept tokens per file (files sharing a name count
-    separately).  A single aggregation over the union of file rows and distinct
-    (path, token) rows yields every figure, with no join of partial results.
+    separately).  Every file gives its distinct tokens, numbered from 0, or one null
+    when it has none; so the rows numbered 0 or null count the files, and only one
+    partial count per distinct token is shuffled.
     """
-    file_rows = files.select("path", F.lit(None).cast("string").alias("token"))
-    pairs = (files.select("path", F.explode(_drop_stop(tokens("text"), stop_words)).alias("token"))
-             .distinct())
-    both = file_rows.unionByName(pairs)
-    is_pair = F.col("token").isNotNull()
-    agg = both.agg(
-        F.count_if(~is_pair).alias("n_files"),
-        F.count_distinct(F.when(is_pair, F.col("path"))).alias("n_indexed"),
-        F.count_distinct("token").alias("n_terms"),
-        F.count_if(is_pair).alias("n_postings"),
-    )
-    return agg.select(
-        F.col("n_files").cast("bigint"), F.col("n_indexed").cast("bigint"),
-        (F.col("n_files") - F.col("n_indexed")).cast("bigint").alias("n_empty"),
-        F.col("n_terms").cast("bigint"), F.col("n_postings").cast("bigint"))
+    kept = F.array_distinct(_drop_stop(tokens("text"), stop_words))
+    listed = files.select(F.posexplode_outer(kept).alias("pos", "token"))
+    per_token = listed.groupBy("token").agg(F.count(F.lit(1)).alias("files"), F.count_if(F.col("pos") == 0).alias("first"))
+    empty = F.coalesce(F.sum(F.when(F.col("token").isNull(), F.col("files"))), F.lit(0))
+    indexed = F.coalesce(F.sum("first"), F.lit(0))
+    return per_token.agg(
+        (indexed + empty).alias("n_files"), indexed.alias("n_indexed"), empty.alias("n_empty"),
+        F.count("token").alias("n_terms"),
+        F.coalesce(F.sum(F.when(F.col("token").isNotNull(), F.col("files"))), F.lit(0)).alias("n_postings"))
 
 
 def line_file_stats(lines: DataFrame, stop_words=EXTENDED_STOP_WORDS) -> DataFrame:
@@ -142,7 +137,3 @@ def posting_length_quantiles(postings: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), ac
     return agg.select(*by, F.posexplode("v").alias("i", "df_q")).select(
         *by, F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
         F.col("df_q").cast("bigint").alias("df_q"))
-
-
-def with_path_parts(df: DataFrame, path_col: str = "path") -> DataFrame:
-    return df.withColumn("doc", base_name(path_col)).withColumn("folder", parent_folder(path_col))
