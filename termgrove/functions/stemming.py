@@ -33,19 +33,6 @@ def fold_plurals(word) -> Column:
     )
 
 
-def fold_plurals_py(word: str) -> str:
-    """Plain-Python twin of :func:`fold_plurals`, for tests and small helpers."""
-    if len(word) <= 2:
-        return word
-    if word.endswith("sses") or word.endswith("ies"):
-        return word[:-2]
-    if word.endswith("ss"):
-        return word
-    if word.endswith("s"):
-        return word[:-1]
-    return word
-
-
 # ---------------------------------------------------------------------------
 # Porter (1980)
 # ---------------------------------------------------------------------------

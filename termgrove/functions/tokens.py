@@ -27,11 +27,3 @@ def tokens(text, tokenizer: str = "unicode") -> Column:
         raise ValueError(f"unknown tokenizer {tokenizer!r}; use one of {sorted(TOKENIZERS)}") from None
     lowered = F.lower(F.coalesce(col_of(text), F.lit("")))
     return F.regexp_extract_all(lowered, F.lit(pattern), 0)
-
-
-def unicode_tokens(text) -> Column:
-    return tokens(text, "unicode")
-
-
-def ascii_tokens(text) -> Column:
-    return tokens(text, "ascii")

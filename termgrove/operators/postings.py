@@ -147,12 +147,6 @@ def conflate_porter(postings: DataFrame, doc_col: str = "doc") -> DataFrame:
     return _conflate(postings, doc_col, "porter")
 
 
-def term_frequencies(tokens_df: DataFrame, doc_col: str = "doc", term_col: str = "term") -> DataFrame:
-    """Count each term in each document."""
-    return (tokens_df.groupBy(F.col(term_col).alias("term"), doc_col)
-            .agg(F.count(F.lit(1)).alias("tf")))
-
-
 def merge_postings(*postings: DataFrame, doc_col: str = "doc") -> DataFrame:
     """Add the counts of any number of postings tables per (term, doc)."""
     if not postings:
@@ -217,6 +211,6 @@ def stemmed_terms(words, stemmer: str = "plural") -> Column:
 
 __all__ = [
     "Profile", "RAW", "STEMMED", "FILTERED", "PORTER", "PROFILES", "token_stream", "build_index",
-    "normalize_index", "mark_normalized", "is_normalized", "conflate_porter", "term_frequencies",
+    "normalize_index", "mark_normalized", "is_normalized", "conflate_porter",
     "merge_postings", "posting_lists", "write_postings", "stemmed_terms", "porter_stem_udf",
 ]

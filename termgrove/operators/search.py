@@ -17,10 +17,10 @@ Plan shape, chosen for large query logs and corpora:
 3. For top-k, candidates that cannot reach the k-th best score even with the
    phrase bonus are pruned *before* the phrase test, so only a few candidates per
    signature need their document text.
-4. The candidates are checkpointed once (they feed both the pruning bound and
-   the pruned set).  The phrase test scans the candidate texts once for all
-   phrases of the batch when the phrases are provably few, and otherwise joins
-   the pruned candidates to the texts.
+4. Only the pruned candidates are written.  The bound and the pruned set read the
+   same shuffled candidates, which Spark computes once.  The phrase test scans the
+   candidate texts once for all phrases of the batch when these are provably few, and
+   otherwise joins each text to the lists of phrases it is tested for.
 5. Results are fanned back out to every query id with that signature.
 """
 
@@ -33,11 +33,15 @@ from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.functions.text import split_white_space
 from termgrove.operators.phrases import DEFAULT_MAX_PHRASES, phrase_occurrences
 from termgrove.operators.postings import stemmed_terms
+from termgrove.operators.stats import top_n_per_group
 from termgrove.session import checkpoint_table, proven_small
 
 ALL_TERMS_BONUS = 5
 PHRASE_BONUS = 10
 
+# Phrases that one document text is tested for in one row of the phrase join.
+PHRASES_PER_LIST = 1000
+
 
 # ---------------------------------------------------------------------------
 # Query analysis
@@ -84,6 +88,20 @@ def analyze_queries(queries: DataFrame, id_col: str = "query_id", text_col: str
         "query_id", "term", "qtf", "n_terms", "phrase_text")
 
 
+def cooccurring_terms(queries: DataFrame, k: int = 5) -> DataFrame:
+    """Per query stem, the ``k`` stems most often searched with it: (term, other_term, n_queries, rank).
+
+    Queries with the same set of stems are counted first, so a popular query gives its
+    pairs once.  Ties rank by ``other_term``; queries with fewer than two stems add nothing.
+    """
+    stems = query_signatures(queries).select(F.transform("terms", lambda t: t["term"]).alias("stems"))
+    sets = stems.where(F.size("stems") > 1).groupBy("stems").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (sets.select("n", "stems", F.explode("stems").alias("term"))
+             .select("n", "term", F.explode("stems").alias("other_term")).where("term != other_term"))
+    counts = pairs.groupBy("term", "other_term").agg(F.sum("n").alias("n_queries"))
+    return top_n_per_group(counts, ["term"], [F.col("n_queries").desc(), F.col("other_term").asc()], k)
+
+
 def signature_groups(sigs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct signatures with an id, and the query-to-signature map.
 
@@ -166,37 +184,45 @@ def prune_for_top_k(cands: DataFrame, k: int, doc_col: str = "doc",
     return kept.drop("lb", "kth_lb")
 
 
+def phrase_matches(pairs: DataFrame, texts: DataFrame, doc_col: str = "doc", text_col: str = "text") -> DataFrame:
+    """Distinct (doc, phrase_text) of ``pairs`` where some text of the document contains the phrase.
+
+    The phrases of a document are gathered in lists of about ``PHRASES_PER_LIST``, so a
+    text meets them in one join row, or in several when very many queries rank the
+    document.  Texts are lower-cased once, before the join.
+    """
+    pairs = pairs.select(doc_col, "phrase_text").distinct()
+    lists = pairs.groupBy(doc_col).agg(F.ceil(F.count(F.lit(1)) / F.lit(PHRASES_PER_LIST)).alias("lists"))
+    grouped = (pairs.join(lists, doc_col)
+               .groupBy(doc_col, F.pmod(F.xxhash64("phrase_text"), F.col("lists")).alias("list"))
+               .agg(F.collect_list("phrase_text").alias("phrases")).drop("list"))
+    lowered = texts.select(doc_col, F.lower(text_col).alias("lowered"))
+    tested = lowered.join(grouped, doc_col).select(doc_col, "lowered", F.explode("phrases").alias("phrase_text"))
+    return tested.where(F.col("lowered").contains(F.col("phrase_text"))).select(doc_col, "phrase_text").distinct()
+
+
 def score_candidates(cands: DataFrame, groups: DataFrame, texts: DataFrame | None, doc_col: str = "doc",
                      text_col: str = "text", all_bonus: int = ALL_TERMS_BONUS,
                      phrase_bonus: int = PHRASE_BONUS, max_phrases: int | None = DEFAULT_MAX_PHRASES) -> DataFrame:
     """Add the phrase test and the score: (sig_id, doc, tf_sum, all_terms, phrase, score).
 
     ``texts`` may hold several rows per doc (files sharing a name, or the lines of
-    a file); the phrase counts when any of them contains it.  When the distinct
-    phrases are provably few (``max_phrases``), the candidate texts are scanned
-    once for all phrases together (see :mod:`termgrove.operators.phrases`);
-    otherwise each candidate meets its texts in a join on ``doc``, the texts
-    lower-cased once before the exchange.
+    a file); the phrase counts when any of them contains it.  Up to ``max_phrases``
+    distinct phrases are looked for together in one pass over the candidate texts (see
+    :mod:`termgrove.operators.phrases`); beyond that :func:`phrase_matches` tests them.
     """
     if texts is None:
         scored = cands.withColumn("phrase", F.lit(False))
     else:
-        with_phrase = cands.join(groups.select("sig_id", "phrase_text"), "sig_id")
+        with_phrase = checkpoint_table(cands.join(groups.select("sig_id", "phrase_text"), "sig_id"), "candidates")
         hits = None
         if max_phrases:
-            with_phrase = checkpoint_table(with_phrase, "candidates")
             cand_texts = texts.join(with_phrase.select(doc_col).distinct(), doc_col, "left_semi")
             hits = phrase_occurrences(cand_texts, with_phrase, doc_col, text_col, max_phrases)
-        if hits is not None:
-            scored = with_phrase.join(hits.withColumn("hit", F.lit(True)), [doc_col, "phrase_text"], "left").select(
-                "sig_id", doc_col, "tf_sum", "all_terms", F.coalesce(F.col("hit"), F.lit(False)).alias("phrase"))
-        else:
-            lowered = texts.select(F.col(doc_col), F.lower(F.col(text_col)).alias("lowered"))
-            joined = with_phrase.join(lowered, doc_col, "left")
-            hit = F.coalesce(F.col("lowered").contains(F.col("phrase_text")), F.lit(False))
-            scored = joined.groupBy(doc_col, "sig_id").agg(
-                F.first("tf_sum").alias("tf_sum"), F.first("all_terms").alias("all_terms"),
-                F.bool_or(hit).alias("phrase"))
+        if hits is None:
+            hits = phrase_matches(with_phrase, texts, doc_col, text_col)
+        scored = with_phrase.join(hits.withColumn("hit", F.lit(True)), [doc_col, "phrase_text"], "left").select(
+            "sig_id", doc_col, "tf_sum", "all_terms", F.coalesce(F.col("hit"), F.lit(False)).alias("phrase"))
     score = (F.col("tf_sum") + F.lit(all_bonus) * F.col("all_terms").cast("bigint")
              + F.lit(phrase_bonus) * F.col("phrase").cast("bigint"))
     return scored.select("sig_id", doc_col, "tf_sum", "all_terms", "phrase", score.cast("bigint").alias("score"))
@@ -237,7 +263,7 @@ def search_top_k(index: DataFrame, texts: DataFrame | None, queries: DataFrame,
     """
     sigs = query_signatures(queries, id_col, query_col, stemmer, keep_stop_words_in_phrase)
     groups, members = signature_groups(sigs)
-    cands = checkpoint_table(match_candidates(index, groups, doc_col))
+    cands = match_candidates(index, groups, doc_col)
     keys = ["sig_id"]
     if facet is not None:
         cands = cands.withColumn("facet", facet)

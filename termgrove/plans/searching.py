@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.functions.text import split_white_space
 from termgrove.operators import search as S
-from termgrove.operators.postings import PORTER, STEMMED, Profile, build_index, store_postings
+from termgrove.operators.postings import (
+    PORTER, STEMMED, Profile, build_index, is_normalized, store_postings, write_postings,
+)
 from termgrove.plans.common import current_docs, dataset_keyed_docs, dump_lines
 from termgrove.session import new_work_dir
 from termgrove.sources.index_text import import_index
@@ -46,6 +49,44 @@ def search_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def save_search_index(spark: SparkSession, data_dir: str, path: str, parts: int = 2) -> None:
+    """Write the searchable index of the current corpus to ``path``, in ``parts`` files clustered by term.
+
+    Anything but a positive integer for ``parts`` means 2.
+    """
+    chosen = parts if type(parts) is int and parts > 0 else 2
+    write_postings(search_index(spark, data_dir), path, partitions=chosen)
+
+
+def load_search_index(spark: SparkSession, path: str) -> DataFrame:
+    """The index that :func:`save_search_index` wrote to ``path``, with its normalized mark."""
+    try:
+        index = spark.read.parquet(path)
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no saved index at {path}; write one with save_search_index()") from error
+    if "term" not in index.columns or not is_normalized(index):
+        raise ValueError(f"{path} holds no normalized index; write one with save_search_index()")
+    return index
+
+
+def search_saved_index(spark: SparkSession, data_dir: str, path: str | None = None, parts: int = 2) -> DataFrame:
+    """Top five documents for every logged query, answered from a saved index.
+
+    With ``path`` the index saved there is searched as it stands, so documents listed
+    since are not found.  Without it, the index is first built and saved in ``parts`` files.
+    """
+    if path is None:
+        path = new_work_dir(spark, "saved_index")
+        save_search_index(spark, data_dir, path, parts)
+    texts = current_docs(spark, data_dir).select("doc", "text")
+    return S.search_top_k(load_search_index(spark, path), texts, _search_log(spark, data_dir), k=5)
+
+
+def term_cooccurrence_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stems most often searched together with each query stem, to suggest completions."""
+    return S.cooccurring_terms(_search_log(spark, data_dir))
+
+
 def search_top5_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five documents for every logged query within each dataset folder.
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import pytest
 
@@ -213,6 +215,14 @@ def test_signatures_score_repeated_queries_once(spark, sample):
     assert hits.where("query_id < 50").count() == 250
 
 
+def test_phrases_of_a_much_ranked_document_are_split_over_lists(spark, monkeypatch):
+    monkeypatch.setattr(S, "PHRASES_PER_LIST", 3)
+    texts = spark.createDataFrame([("a", "One two\nthree"), ("a", "w17 w18"), ("b", None), ("c", "")], "doc string, text string")
+    phrases = ["one two", "two three", "wo", *(f"w{i}" for i in range(15, 25))]
+    pairs = spark.createDataFrame([(d, p) for d in "abcd" for p in phrases], "doc string, phrase_text string")
+    assert collect(S.phrase_matches(pairs, texts)) == {("a", "one two"), ("a", "wo"), ("a", "w17"), ("a", "w18")}
+
+
 def test_phrase_scan_and_join_agree(spark, odd_dir):
     from termgrove.plans.common import current_docs
     docs = current_docs(spark, odd_dir)
@@ -224,6 +234,29 @@ def test_phrase_scan_and_join_agree(spark, odd_dir):
     assert scanned == joined
 
 
+def test_saved_index_answers_as_a_fresh_one(spark, odd_dir, scratch_dir):
+    want = M.top5(search_index(odd_dir), M.texts_by_name(odd_dir), M.log_queries(odd_dir))
+    saved = scratch_dir + "/index"
+    searching.save_search_index(spark, odd_dir, saved, parts=3)
+    assert len(glob.glob(saved + "/*.parquet")) == 3
+    assert collect(searching.search_saved_index(spark, odd_dir, saved)) == want
+    assert collect(searching.search_saved_index(spark, odd_dir, parts=0)) == want
+    with pytest.raises(FileNotFoundError, match="no saved index"):
+        searching.search_saved_index(spark, odd_dir, scratch_dir + "/none")
+
+
+def test_term_cooccurrence_top(spark, folder):
+    together = defaultdict(Counter)
+    for _, query in M.log_queries(folder):
+        analyzed = M.analyze(query)
+        stems = set(analyzed[0]) if analyzed else set()
+        for a, b in permutations(stems, 2):
+            together[a][b] += 1
+    want = {(a, b, n, rank) for a, others in together.items()
+            for rank, (b, n) in enumerate(sorted(others.items(), key=lambda o: (-o[1], o[0]))[:5], 1)}
+    assert collect(searching.term_cooccurrence_top(spark, folder)) == want
+
+
 def test_search_top5_by_dataset(spark, folder):
     want = set()
     for ds, docs in M.docs_by_dataset(folder).items():
