@@ -1,12 +1,13 @@
 """License detection by ordered signature rules.
 
-A few fixed phrases are counted by word position in the whole text.  Named licenses are
-then found by several hundred signatures: each license's own name pattern in each of
-the forms in which texts state a license.  Signatures run only where their keyword
-occurs, line by line over the distinct lines that speak of a license at all.
-
-Detections may overlap.  One that lies within another of higher priority, or within a
-longer one of equal priority, is dropped: "GNU Lesser General Public License" also
+A few fixed phrases are counted by word position in the whole text.  Statements of a
+license are then cut out of the whole text, across line ends and comment marks: any
+license name in one of the forms in which texts state a license.  The signatures say which
+licenses a statement names; each runs only where its keyword occurs, and once for
+statements that are repeated word for word.
+
+Finds in a statement may overlap.  One that lies within another of higher priority, or
+within a longer one of equal priority, is dropped: "GNU Lesser General Public License" also
 holds the words of the general license, and counts as the lesser one only.
 
 Null texts are empty: no words, no labels, score 0.  Repeated rows are judged row by row.
@@ -30,98 +31,121 @@ PHRASES = (
 )
 
 V = r",?\s*(?:version|v\.?)?\s*"
-CC = r"(?:creative\s+commons|cc)[\s-]+"
+CC = r"(?:creative commons|cc)[\s-]+"
 BY = r"(?:attribution|by)"
 NC = r"[\s-]+(?:non-?commercial|nc)"
 SA = r"[\s-]+(?:share-?\s?alike|sa)"
 ND = r"[\s-]+(?:no-?\s?deriv(?:ative)?s?|nd)"
 
-# Label, keyword that must occur (lower case), pattern of the name.
-LICENSES = (
+# Label, keyword that must occur (lower case), pattern of the name.  Where one name begins
+# with another, the longer one stands first.
+NAMES = (
     ("mit", "mit", r"(?:mit|expat)"),
     ("x11", "x11", r"x11"),
     ("isc", "isc", r"isc"),
-    ("apache-1.1", "apache", rf"apache(?:\s+software)?(?:\s+license)?{V}1\.1"),
-    ("apache-2", "apache", rf"apache(?:\s+software)?(?:\s+license)?{V}2(?:\.0)?"),
-    ("bsd-2-clause", "bsd", r"(?:bsd[\s-]+2[\s-]+clause|(?:simplified|2-clause|two-clause|freebsd)\s+bsd)"),
-    ("bsd-3-clause", "bsd", r"(?:bsd[\s-]+3[\s-]+clause|(?:new|revised|modified|3-clause|three-clause)\s+bsd)"),
-    ("bsd-4-clause", "bsd", r"(?:bsd[\s-]+4[\s-]+clause|(?:original|4-clause|four-clause)\s+bsd)"),
+    ("apache-1.1", "apache", rf"apache(?: software)?(?: license)?{V}1\.1"),
+    ("apache-2", "apache", rf"apache(?: software)?(?: license)?{V}2(?:\.0)?"),
+    ("bsd-2-clause", "bsd", r"(?:bsd[\s-]+2[\s-]+clause|(?:simplified|2-clause|two-clause|freebsd) bsd)"),
+    ("bsd-3-clause", "bsd", r"(?:bsd[\s-]+3[\s-]+clause|(?:new|revised|modified|3-clause|three-clause) bsd)"),
+    ("bsd-4-clause", "bsd", r"(?:bsd[\s-]+4[\s-]+clause|(?:original|4-clause|four-clause) bsd)"),
     ("bsd", "bsd", r"bsd"),
-    ("gpl-2", "g", rf"(?:gnu\s+)?(?:gpl|general\s+public\s+license){V}2(?:\.0)?"),
-    ("gpl-3", "g", rf"(?:gnu\s+)?(?:gpl|general\s+public\s+license){V}3(?:\.0)?"),
-    ("gpl", "g", r"(?:gnu\s+)?(?:gpl|general\s+public\s+license)"),
-    ("lgpl-2.1", "l", rf"(?:gnu\s+)?(?:lgpl|lesser\s+general\s+public\s+license){V}2\.1"),
-    ("lgpl-3", "l", rf"(?:gnu\s+)?(?:lgpl|lesser\s+general\s+public\s+license){V}3(?:\.0)?"),
-    ("lgpl", "l", r"(?:gnu\s+)?(?:lgpl|(?:lesser|library)\s+general\s+public\s+license)"),
-    ("agpl-3", "a", rf"(?:gnu\s+)?(?:agpl|affero\s+general\s+public\s+license){V}3(?:\.0)?"),
-    ("agpl", "a", r"(?:gnu\s+)?(?:agpl|affero\s+general\s+public\s+license)"),
-    ("gfdl", "f", r"(?:gnu\s+)?(?:gfdl|free\s+documentation\s+license)"),
-    ("mpl-1.1", "m", rf"(?:mpl|mozilla\s+public\s+license){V}1\.1"),
-    ("mpl-2", "m", rf"(?:mpl|mozilla\s+public\s+license){V}2(?:\.0)?"),
-    ("epl-1", "e", rf"(?:epl|eclipse\s+public\s+license){V}1(?:\.0)?"),
-    ("epl-2", "e", rf"(?:epl|eclipse\s+public\s+license){V}2(?:\.0)?"),
-    ("cddl", "c", r"(?:cddl|common\s+development\s+and\s+distribution\s+license)"),
-    ("cpl", "common", r"common\s+public\s+license"),
-    ("eupl", "eu", r"(?:eupl|european\s+union\s+public\s+licen[cs]e)"),
-    ("artistic-2", "artistic", rf"artistic(?:\s+license)?{V}2(?:\.0)?"),
+    ("gpl-2", "g", rf"(?:gnu )?(?:gpl|general public license){V}2(?:\.0)?"),
+    ("gpl-3", "g", rf"(?:gnu )?(?:gpl|general public license){V}3(?:\.0)?"),
+    ("gpl", "g", r"(?:gnu )?(?:gpl|general public license)"),
+    ("lgpl-2.1", "l", rf"(?:gnu )?(?:lgpl|lesser general public license){V}2\.1"),
+    ("lgpl-3", "l", rf"(?:gnu )?(?:lgpl|lesser general public license){V}3(?:\.0)?"),
+    ("lgpl", "l", r"(?:gnu )?(?:lgpl|(?:lesser|library) general public license)"),
+    ("agpl-3", "a", rf"(?:gnu )?(?:agpl|affero general public license){V}3(?:\.0)?"),
+    ("agpl", "a", r"(?:gnu )?(?:agpl|affero general public license)"),
+    ("gfdl", "f", r"(?:gnu )?(?:gfdl|free documentation license)"),
+    ("mpl-1.1", "m", rf"(?:mpl|mozilla public license){V}1\.1"),
+    ("mpl-2", "m", rf"(?:mpl|mozilla public license){V}2(?:\.0)?"),
+    ("epl-1", "e", rf"(?:epl|eclipse public license){V}1(?:\.0)?"),
+    ("epl-2", "e", rf"(?:epl|eclipse public license){V}2(?:\.0)?"),
+    ("cddl", "c", r"(?:cddl|common development and distribution license)"),
+    ("cpl", "common", r"common public license"),
+    ("eupl", "eu", r"(?:eupl|european union public licen[cs]e)"),
+    ("artistic-2", "artistic", rf"artistic(?: license)?{V}2(?:\.0)?"),
     ("artistic", "artistic", r"artistic"),
-    ("boost", "b", r"(?:bsl-1\.0|boost\s+software)"),
+    ("boost", "b", r"(?:bsl-1\.0|boost software)"),
     ("zlib", "zlib", r"zlib(?:/libpng)?"),
-    ("unlicense", "unlicense", r"(?:the\s+)?unlicense"),
+    ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
-    ("python", "p", r"(?:psf|python\s+software\s+foundation)"),
+    ("python", "p", r"(?:psf|python software foundation)"),
     ("postgresql", "postgresql", r"postgresql"),
     ("openssl", "openssl", r"openssl"),
-    ("ofl", "o", r"(?:ofl|(?:sil\s+)?open\s+font\s+license)"),
-    ("odbl", "o", r"(?:odbl|open\s+database\s+license)"),
-    ("ms-pl", "m", r"(?:ms-pl|microsoft\s+public\s+license)"),
-    ("cc0", "c", r"(?:cc0|creative\s+commons\s+zero)(?:[\s-]*1\.0)?"),
-    ("cc-by", "c", rf"{CC}{BY}"),
-    ("cc-by-sa", "c", rf"{CC}{BY}{SA}"),
-    ("cc-by-nd", "c", rf"{CC}{BY}{ND}"),
-    ("cc-by-nc", "c", rf"{CC}{BY}{NC}"),
-    ("cc-by-nc-sa", "c", rf"{CC}{BY}{NC}{SA}"),
+    ("ofl", "o", r"(?:ofl|(?:sil )?open font license)"),
+    ("odbl", "o", r"(?:odbl|open database license)"),
+    ("ms-pl", "m", r"(?:ms-pl|microsoft public license)"),
+    ("cc0", "c", r"(?:cc0|creative commons zero)(?:[\s-]*1\.0)?"),
     ("cc-by-nc-nd", "c", rf"{CC}{BY}{NC}{ND}"),
-    ("public-domain", "public domain", r"public\s+domain"),
+    ("cc-by-nc-sa", "c", rf"{CC}{BY}{NC}{SA}"),
+    ("cc-by-nc", "c", rf"{CC}{BY}{NC}"),
+    ("cc-by-nd", "c", rf"{CC}{BY}{ND}"),
+    ("cc-by-sa", "c", rf"{CC}{BY}{SA}"),
+    ("cc-by", "c", rf"{CC}{BY}"),
+    ("public-domain", "public domain", r"public domain"),
     ("proprietary", "proprietary", r"proprietary"),
 )
 
-# Form, pattern around the name, priority, confidence.
+GRANT = (
+    r"(?:licen[cs]ed|released|distributed|published|available|provided|covered) (?:\w+ ){0,2}?(?:under|in|into|by) "
+    r"(?:the )?(?:terms of )?(?:the )?(?:an? )?"
+)
+
+# What texts put before a license's name, and the confidence that gives.
 FORMS = (
-    ("identifier", r"spdx-license-identifier:\s*%s", 4, 1.0),
-    (
-        "grant",
-        r"(?:licen[cs]ed|released|distributed|published|available|provided|covered)\s+(?:\w+\s+){0,2}?(?:under|in|into|by)\s+"
-        r"(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:an?\s+)?%s",
-        3,
-        0.95,
-    ),
-    ("heading", r"licen[cs]e\s*[:=]\s*\W?%s", 3, 0.9),
-    ("name", r"%s(?:[\s-]+style)?\s+licen[cs]e", 2, 0.8),
-    ("family", r"licen[cs]e\s+(?:is|was)\s+(?:the\s+)?%s", 2, 0.7),
+    (r"spdx-license-identifier:\s*", 1.0),
+    (GRANT, 0.95),
+    (r"licen[cs]e\s*[:=]\s*\W?", 0.9),
+    (r"licen[cs]e (?:is|was) (?:the )?", 0.7),
 )
+# Or they name the license and then call it one.
+CALLED_LICENSE = r"(?=(?:[\s-]+style)? licen[cs]e\b)"
+CALLED_CONFIDENCE = 0.8
+
+# What a blank in a pattern stands for: white space, with the comment mark of a new line.
+GAP = r"(?:\s+(?:(?:[*#;%>|!/]+|--)\s*)?)"
+
 
-# A line without any of these states no license.
-LICENSE_LINE = r"(?i)licen[cs]e|released\s|distributed\s|published\s|available\s+under|provided\s+under|covered\s+by"
+def _regex(pattern: str) -> str:
+    return rf"(?i)\b(?:{pattern})\b(?!\.\d)".replace(" ", GAP)
 
 
-def _rules() -> Column:
-    """The signatures as an array of (label, keyword, pattern, priority, confidence)."""
+def _signatures() -> Column:
+    """The signatures as an array of (label, keyword, pattern, priority)."""
     return F.array(
         *[
             F.struct(
                 F.lit(label).alias("label"),
                 F.lit(keyword).alias("keyword"),
-                F.lit(rf"(?i)\b{around % name}\b").alias("pattern"),
-                F.lit(priority).alias("priority"),
-                F.lit(confidence).alias("confidence"),
+                F.lit(_regex(pattern)).alias("pattern"),
+                F.lit(1).alias("priority"),
             )
-            for _, around, priority, confidence in FORMS
-            for label, keyword, name in LICENSES
+            for label, keyword, pattern in NAMES
         ]
     )
 
 
+def _statements(text: Column) -> Column:
+    """The distinct statements of a license in a text, with the confidence of their form."""
+    names = f"(?:{'|'.join(name for _, _, name in NAMES)})"
+    named = f"(?:{'|'.join(before for before, _ in FORMS)}){names}|{names}{CALLED_LICENSE}"
+
+    def hits(pattern: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(_regex(pattern)), F.lit(0))
+
+    def confidence(hit: Column) -> Column:
+        known = [F.when(hit.rlike("^" + _regex(f"{before}{names}")), F.lit(value)) for before, value in FORMS]
+        return F.coalesce(*known, F.lit(CALLED_CONFIDENCE))
+
+    # Every form holds the word license or is a grant.
+    possible = text.rlike(f"(?i)licen[cs]e|{GRANT}".replace(" ", GAP))
+    found = F.array_distinct(F.when(possible, hits(named)).otherwise(F.array().cast("array<string>")))
+    stated = F.transform(found, lambda hit: F.struct(hit.alias("text"), confidence(hit).alias("confidence")))
+    return stated
+
+
 def _phrase_pattern() -> str:
     gap = f"[^{WORD_CHARS}]+"
     phrases = "|".join(gap.join(words.split()) for words, _ in PHRASES)
@@ -161,8 +185,9 @@ def _phrases(text: Column) -> Column:
     return F.when(text.rlike(_phrase_pattern()), let(found, places)).otherwise(none)
 
 
-def _line_detections(line: Column, rules: Column) -> Column:
-    """All signature matches in one line, with their character ranges."""
+def _finds(statement: Column, signatures: Column) -> Column:
+    """All signature matches in one statement, with their character ranges."""
+    text = statement["text"]
 
     def spans(rule: Column) -> Column:
         def at(found: Column) -> Column:
@@ -174,19 +199,18 @@ def _line_detections(line: Column, rules: Column) -> Column:
                     start.alias("start"),
                     (start + F.length(hit)).alias("end"),
                     rule["priority"].alias("priority"),
-                    rule["confidence"].alias("confidence"),
+                    statement["confidence"].alias("confidence"),
                     hit.alias("found"),
                 )
 
             return F.transform(found["hits"], span)
 
         matches = F.struct(
-            F.regexp_extract_all(line, rule["pattern"], F.lit(0)).alias("hits"), F.split(line, rule["pattern"], -1).alias("gaps")
+            F.regexp_extract_all(text, rule["pattern"], F.lit(0)).alias("hits"), F.split(text, rule["pattern"], -1).alias("gaps")
         )
         return let(matches, at)
 
-    lower = F.lower(line)
-    active = F.filter(rules, lambda r: F.contains(lower, r["keyword"]) & F.regexp_like(line, r["pattern"]))
+    active = F.filter(signatures, lambda r: F.contains(F.lower(text), r["keyword"]) & F.regexp_like(text, r["pattern"]))
     return F.flatten(F.transform(active, spans))
 
 
@@ -204,14 +228,12 @@ def _unsuppressed(detections: Column) -> Column:
 def detect_licenses(docs: DataFrame) -> DataFrame:
     """One row per document: word count, phrase places, labels, score and the detections themselves."""
     text = F.col("text")
-    lines = F.array_distinct(F.filter(F.split(text, "\n"), lambda x: x.rlike(LICENSE_LINE)))
-    detections = F.flatten(F.transform(lines, lambda line: let(_line_detections(line, F.col("rules")), _unsuppressed)))
+    detections = F.flatten(F.transform(_statements(text), lambda statement: let(_finds(statement, F.col("signatures")), _unsuppressed)))
     found = (
         docs.select("doc_id", whole_text().alias("text"))
-        .select("doc_id", _count_words(text).alias("n_words"), _phrases(text).alias("base"), "text", _rules().alias("rules"))
-        .select("doc_id", "n_words", "base", F.when(text.rlike(LICENSE_LINE), detections).alias("detections"))
+        .select("doc_id", _count_words(text).alias("n_words"), _phrases(text).alias("base"), "text", _signatures().alias("signatures"))
+        .select("doc_id", "n_words", "base", detections.alias("detections"))
     )
-    named = F.coalesce("detections.label", F.array().cast("array<string>"))
     return found.select(
         "doc_id",
         "n_words",
@@ -219,7 +241,7 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
         F.col("base.first").alias("first_word"),
         F.col("base.last").alias("last_word"),
         F.array_join(F.sort_array("base.labels"), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.array_union("base.labels", named)), ",").alias("labels"),
+        F.array_join(F.sort_array(F.array_union("base.labels", "detections.label")), ",").alias("labels"),
         F.greatest(
             F.when(F.col("base.n") > 0, F.lit(0.95)).otherwise(0.0), F.coalesce(F.array_max("detections.confidence"), F.lit(0.0))
         ).alias("score"),

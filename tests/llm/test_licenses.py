@@ -48,3 +48,19 @@ def test_signatures_and_suppression(make_docs):
 
 def test_empty_table(make_docs):
     assert licenses.detect_licenses(make_docs([])).count() == 0
+
+
+def labels(make_docs, texts):
+    return {texts[r["doc_id"]]: r["labels"] for r in licenses.detect_licenses(make_docs(texts)).collect()}
+
+
+def test_statements_across_lines_and_in_every_grant_form(make_docs):
+    expected = {
+        "licensed under the GNU\nGeneral Public License, version 3": "gpl-3",
+        " * licensed under the GNU Lesser\n * General Public License, version 3": "lgpl-3",
+        "provided freely under the GPL v3": "gpl-3",
+        "covered under the MPL 2.0": "mpl-2",
+        "published under Creative\nCommons Attribution-NonCommercial": "cc-by-nc",
+        "MIT license: BSD": "bsd,mit",
+    }
+    assert labels(make_docs, list(expected)) == expected
