@@ -64,3 +64,49 @@ def test_statements_across_lines_and_in_every_grant_form(make_docs):
         "MIT license: BSD": "bsd,mit",
     }
     assert labels(make_docs, list(expected)) == expected
+
+
+def test_common_identifiers(make_docs):
+    expected = {
+        "Apache-2.0": "apache-2",
+        "MIT": "mit",
+        "ISC": "isc",
+        "BSD-2-Clause": "bsd-2-clause",
+        "BSD-3-Clause": "bsd-3-clause",
+        "GPL-2.0-only": "gpl-2",
+        "GPL-3.0": "gpl-3",
+        "GPL-3.0-or-later": "gpl-3",
+        "LGPL-2.1": "lgpl-2.1",
+        "AGPL-3.0": "agpl-3",
+        "MPL-2.0": "mpl-2",
+        "EPL-2.0": "epl-2",
+        "BSL-1.0": "boost",
+        "CC0-1.0": "cc0",
+        "CC-BY-4.0": "cc-by",
+        "CC-BY-SA-4.0": "cc-by-sa",
+        "Unlicense": "unlicense",
+        "Zlib": "zlib",
+    }
+    texts = {f"{before}: {name}": label for name, label in expected.items() for before in ("SPDX-License-Identifier", "License")}
+    assert labels(make_docs, list(texts)) == texts
+
+
+def test_license_texts_and_headers(make_docs):
+    expected = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization\nobtaining a copy of the software": "boost",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+        "Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse": "bsd-3-clause",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+        "granted, provided that": "isc",
+        "Licensed under the Apache License, Version 2.0 (the \"License\")": "apache-2",
+        "# redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or": "gpl-3",
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991": "gpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0.": "mpl-2",
+        "made available under the terms of the Eclipse Public License 2.0": "epl-2",
+        "This is free and unencumbered software released into the public domain.": "public-domain,unlicense",
+        "Altered source versions must be plainly marked as such": "zlib",
+        "permission to leave is hereby granted to all": "",
+    }
+    assert labels(make_docs, list(expected)) == expected
