@@ -10,8 +10,7 @@ The corpus is read once.  Token pairs go to buckets by word, packed as arrays, a
 pass over a bucket counts its pairs and scores their occurrences.  It leaves three
 tables: sums per document, sums per context (from which the backoff weights follow), and
 the occurrences that back off, which meet their context's weight in a join.  Frequent
-words, recognised on a small sample, are counted beforehand and spread over all buckets.
-The sample decides only where rows go.
+words are found over all texts beforehand, counted, and spread over all buckets.
 
 Null texts are empty and hold the end token alone.  Repeated rows count as often as they
 occur.  Without training rows every word is unknown.  An empty table gives an empty result.
@@ -35,9 +34,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from termgrove.llm.words import whole_text
 from termgrove.session import new_work_dir
 
-SAMPLE_TEXTS = 1000
-SAMPLE_TEXT_CHARS = 20_000
 FREQUENT_SHARE = 0.001
+KEPT_WORDS = 10_000  # counts that a task keeps while it looks for frequent words
 DISCOUNTED = 5  # counts up to this are discounted
 BATCH_DOCS = 2000  # per row of packed pairs; at most 32,767
 START, END = np.uint64(0), np.uint64(1)
@@ -61,15 +59,49 @@ def _hash(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def _largest(found: Counter, size: int) -> Counter:
+    """The ``size`` largest counts, less the next one.
+
+    However often this is applied while words are added, no count falls short by more than
+    the number of all words divided by ``size``: what one count loses, ``size`` others lose too.
+    """
+    if len(found) <= size:
+        return found
+    counts = np.fromiter(found.values(), np.int64, len(found))
+    least = int(np.partition(counts, -size - 1)[-size - 1])
+    return Counter({w: n - least for w, n in found.items() if n > least})
+
+
+def _candidates(docs: DataFrame) -> list[bytes]:
+    """Every word with at least ``FREQUENT_SHARE`` of all words, and some just below."""
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, total = Counter(), 0
+        for batch in batches:
+            for text in batch.column("text"):
+                words = _words(text.as_py())
+                found.update(words)
+                total += len(words)
+                if len(found) > 2 * KEPT_WORDS:
+                    found = _largest(found, KEPT_WORDS)
+        found = _largest(found, KEPT_WORDS)
+        # The row without a word has the number of all words.
+        yield pa.RecordBatch.from_arrays([pa.array([None, *found], pa.binary()), pa.array([total, *found.values()], pa.int64())], ["word", "n"])
+
+    share = FREQUENT_SHARE - 1 / KEPT_WORDS
+    merged = docs.select("text").mapInArrow(summarize, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    # No more words than this can have the share.
+    top = merged.orderBy(F.desc("n"), F.asc_nulls_first("word")).limit(int(1 / share) + 2).collect()
+    least = share * top[0]["n"] if top else 0
+    return sorted(bytes(r["word"]) for r in top if r["word"] is not None and r["n"] >= least)
+
+
 def frequent_words(docs: DataFrame) -> Frequent:
-    """Exact training counts of the words that make up a large share of a sample.
+    """Exact training counts of the words that make up a large share of all texts.
 
     ``docs`` has text and held_out.
     """
-    sample = docs.select("text").where(F.length("text") <= SAMPLE_TEXT_CHARS).limit(SAMPLE_TEXTS).collect()
-    found = Counter(w for r in sample for w in _words(r["text"]))
-    least = FREQUENT_SHARE * found.total()
-    words = sorted(w for w, n in found.items() if n >= least)
+    words = _candidates(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, tokens, texts = np.zeros(len(words), np.int64), 0, 0

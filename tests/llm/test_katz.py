@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+import xxhash
 from odd_texts import ODD_TEXTS
 from pyspark.sql import functions as F
 
@@ -79,3 +80,14 @@ def test_tables_without_training_rows(make_docs):
     rows = katz.score_texts(make_docs(["a b", None]), F.lit(True)).collect()
     assert {(r["n_tokens"], r["n_known"], r["train_tokens"]) for r in rows} == {(3, 0, 0), (1, 0, 0)}
     assert all(math.isfinite(r["score"]) for r in rows)
+
+
+def test_frequent_words_are_found_wherever_they_stand(spark):
+    rare = [" ".join(f"r{i}" for i in range(first, first + 50)) for first in range(0, 50_000, 50)]
+    texts = ["der Hund"] * 1500 + rare + ["the dog"] * 1500
+    docs = spark.createDataFrame([(t, False) for t in texts], "text string, held_out boolean").coalesce(1)
+    found = katz.frequent_words(docs)
+    counts = dict(zip(found.hashes.tolist(), found.counts.tolist(), strict=True))
+    expected = {xxhash.xxh3_64_intdigest(w): 1500 for w in (b"der", b"hund", b"the", b"dog")}
+    assert counts == expected | {int(katz.END): len(texts)}
+    assert found.train_tokens == sum(len(t.split()) + 1 for t in texts)
