@@ -3,7 +3,8 @@
 The network reads a word's bytes in both directions and gives each position a
 probability for every language.  A document's probabilities are the mean over all
 positions of all its words.  Words are lower-cased in A-Z, stand between two blanks, and
-are read in runs of at most 32 bytes, so each distinct run of a batch is read once.
+are read in runs of at most 32 bytes that end between characters, so each distinct run of a
+batch is read once.
 
 Training is backpropagation through time in numpy on the driver, over the distinct words
 of a bounded sample: at most ``DOCS_PER_LANGUAGE`` labelled texts of up to
@@ -37,7 +38,17 @@ def runs(text: str) -> list[bytes]:
     words = text.encode().lower().split()
     if len(max(words, key=len, default=b"")) <= RUN:
         return words
-    return [w[i : i + RUN] for w in words for i in range(0, len(w), RUN)]
+    return [run for w in words for run in _cut(w)]
+
+
+def _cut(word: bytes) -> Iterator[bytes]:
+    start = 0
+    while start < len(word):
+        end = start + RUN
+        while end < len(word) and word[end] & 0xC0 == 0x80:  # inside a character
+            end -= 1
+        yield word[start:end]
+        start = end
 
 
 def _bytes(words: list[bytes]) -> np.ndarray:

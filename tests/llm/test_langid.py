@@ -50,3 +50,10 @@ def test_held_out_texts_are_recognised(make_docs):
 def test_without_labels_every_language_is_unknown(make_docs):
     assert langid.train(make_docs([])) is None
     assert [r["lang_pred"] for r in langid.identify(make_docs(["some words"]), None).collect()] == ["und"]
+
+
+def test_long_words_are_cut_between_characters():
+    for word in ["語" * 50, "a" + "ж" * 40, "😀" * 9, "x" * 70]:
+        found = langid.runs(word)
+        assert max(map(len, found)) <= langid.RUN
+        assert "".join(run.decode() for run in found) == word
