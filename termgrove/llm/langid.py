@@ -7,8 +7,9 @@ are read in runs of at most 32 bytes that end between characters, so each distin
 batch is read once.
 
 Training is backpropagation through time in numpy on the driver, over the distinct words
-of a bounded sample: at most ``DOCS_PER_LANGUAGE`` labelled texts of up to
-``SAMPLE_TEXT_CHARS`` characters each.  Prediction reads every whole text.
+of a bounded sample: at most ``DOCS_PER_LANGUAGE`` labelled texts of each language, those of
+up to ``SAMPLE_TEXT_CHARS`` characters first.  Longer ones give as many characters, in
+extracts from all over the text.  Prediction reads every whole text.
 
 Null texts and texts without a letter get ``und`` and score 0, as do all texts when no
 labelled row exists.  Repeated rows are predicted row by row.
@@ -20,13 +21,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.session import checkpoint_table
 
 DOCS_PER_LANGUAGE = 150
 SAMPLE_TEXT_CHARS = 20_000
+EXTRACTS = 20  # from a longer text
 RUN = 32
 HIDDEN = 16
 STEPS = 1500
@@ -169,13 +171,23 @@ class ByteNetwork:
         return np.array([sums[i].sum(0) / max(1, lengths[i].sum()) for i in at]).reshape(len(texts), -1)
 
 
+def _extracts(text: Column) -> Column:
+    """Evenly spaced parts of a long text, without the words cut at their ends."""
+    size = SAMPLE_TEXT_CHARS // EXTRACTS
+    step = (F.length(text) - size) / (EXTRACTS - 1)
+    parts = [F.substr(text, (step * i).cast("int") + 1, F.lit(size)) for i in range(EXTRACTS)]
+    return F.concat_ws(" ", *[F.regexp_replace(part, r"^\S{0,40}\s|\s\S{0,40}$", " ") for part in parts])
+
+
 def learning_sample(labelled: DataFrame) -> DataFrame:
-    """Up to ``DOCS_PER_LANGUAGE`` texts of each language, chosen by a hash of doc_id."""
-    ranked = labelled.where("text is not null and lang is not null").where(F.length("text") <= SAMPLE_TEXT_CHARS)
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = ranked.select("doc_id", "lang").withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= DOCS_PER_LANGUAGE)
-    ids = checkpoint_table(chosen.select("doc_id").distinct(), "language-sample")
-    return ranked.join(F.broadcast(ids), "doc_id", "left_semi").select("text", "lang")
+    """Up to ``DOCS_PER_LANGUAGE`` texts of each language, short ones first, chosen by a hash of doc_id."""
+    known = labelled.where("text is not null and lang is not null")
+    long = F.length("text") > SAMPLE_TEXT_CHARS
+    by_hash = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
+    ranked = known.select("doc_id", "lang", long.alias("long")).withColumn("n", F.row_number().over(by_hash))
+    ids = checkpoint_table(ranked.where(F.col("n") <= DOCS_PER_LANGUAGE).select("doc_id", "long").distinct(), "language-sample")
+    chosen = known.select("doc_id", "text", "lang", long.alias("long")).join(F.broadcast(ids), ["doc_id", "long"], "left_semi")
+    return chosen.select(F.when(F.col("long"), _extracts(F.col("text"))).otherwise(F.col("text")).alias("text"), "lang")
 
 
 def train(labelled: DataFrame) -> ByteNetwork | None:

@@ -57,3 +57,13 @@ def test_long_words_are_cut_between_characters():
         found = langid.runs(word)
         assert max(map(len, found)) <= langid.RUN
         assert "".join(run.decode() for run in found) == word
+
+
+def test_languages_with_long_texts_only_are_learned(make_docs):
+    long = " ".join(["start"] + [f"wort{i}" for i in range(5000)] + ["end"])
+    rows = langid.learning_sample(make_docs(["a short text", long], ["aa", "bb"])).collect()
+    texts = {r["lang"]: r["text"] for r in rows}
+    assert texts["aa"] == "a short text"
+    words = texts["bb"].split()
+    assert set(words) <= set(long.split()) and len(texts["bb"]) <= langid.SAMPLE_TEXT_CHARS + langid.EXTRACTS
+    assert {"wort1", "wort4998"} <= set(words) and len(words) > 1000
