@@ -7,11 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrove.llm import exact_dedup, katz, langid, licenses, mixing, ngram_join, packing, quality, tokens
+from termgrove.llm import exact_dedup, katz, langid, licenses, mixing, ngram_join, packing, quality, tokens, url_rules
 from termgrove.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 
+# Sites that the crawl leaves out, and the parts of them that it keeps.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
 
 def tokenizer_path() -> str:
     """The byte-level BPE vocabulary in the folder named by ``TOKENIZER_DIR``."""
@@ -71,3 +74,9 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = langid.train(docs.where("not held_out"))
     predicted = langid.identify(docs, network)
     return predicted.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules)
