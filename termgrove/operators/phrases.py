@@ -23,8 +23,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of distinct phrases scanned for in one pass.
+from termgrove.session import proven_small
+
+# Largest number of distinct phrases scanned for in one pass, and of bytes in them.
 DEFAULT_MAX_PHRASES = 1_000_000
+DEFAULT_MAX_PHRASE_BYTES = 64 * 1024 * 1024
 
 try:
     import ahocorasick
@@ -62,20 +65,19 @@ def _scanner(bc, key: str, doc_col: str):
 
 
 def phrase_occurrences(texts: DataFrame, phrases: DataFrame, doc_col: str = "doc", text_col: str = "text",
-                       max_phrases: int = DEFAULT_MAX_PHRASES) -> DataFrame | None:
+                       max_phrases: int = DEFAULT_MAX_PHRASES, max_bytes: int = DEFAULT_MAX_PHRASE_BYTES) -> DataFrame | None:
     """Distinct (doc, phrase_text) where the lower-cased text of some row of doc contains the phrase.
 
     ``phrases`` has a ``phrase_text`` column of lower-cased phrases.  Returns None
     when the automaton library is missing or the distinct phrases exceed
-    ``max_phrases``, so the caller can use a join instead.
+    ``max_phrases`` or ``max_bytes``, so the caller can use a join instead.
     """
     if ahocorasick is None:
         return None
     distinct = phrases.select("phrase_text").where(F.col("phrase_text") != "").distinct()
-    # One job both proves the bound and fetches the phrases: at most max_phrases + 1 rows come back.
-    values = sorted(r["phrase_text"] for r in distinct.limit(max_phrases + 1).collect())
-    if len(values) > max_phrases:
+    if not proven_small(distinct, max_phrases, max_bytes):
         return None
+    values = sorted(r["phrase_text"] for r in distinct.collect())
     spark = texts.sparkSession
     bc = spark.sparkContext.broadcast(values)
     lines = texts.select(F.col(doc_col), F.explode(F.split(F.lower(F.col(text_col)), "\n")).alias("line"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrove.functions.stopwords import CORE_STOP_WORDS, EXTENDED_STOP_WORDS
@@ -13,8 +13,10 @@ from termgrove.functions.tokens import tokens
 from termgrove.operators import postings as P
 from termgrove.operators import stats as ST
 from termgrove.plans.common import corpus_index, corpus_listing, current_docs, dataset_keyed_docs, dump_lines
-from termgrove.session import new_work_dir
+from termgrove.session import broadcast_if_bounded, checkpoint_table, new_work_dir
 from termgrove.sources.corpus import CORPUS_ROOT, current_files, current_listing, is_text_file
+from termgrove.sources.index_text import import_index
+from termgrove.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -279,3 +281,33 @@ FROM current_files
 GROUP BY 1
 HAVING count(*) >= 2
 """
+
+
+def _built_at(index) -> Column:
+    """The first time of the form YYYY-MM-DD_HH:MM:SS in a name, read as UTC; null if it is no real time."""
+    text = F.regexp_extract(index, r"[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}:[0-9]{2}:[0-9]{2}", 0)
+    return F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit("yyyy-MM-dd_HH:mm:ssXXX"))
+
+
+def stored_index_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every stored index with the current corpus, to see which are out of date.
+
+    Columns: index, built_at (from the folder's name), n_docs in the index, n_gone without a
+    current file, n_stale with a file modified after built_at (null without built_at) and
+    n_missing, the indexable documents that the index lacks.
+    """
+    lines = read_table(spark, data_dir, "index_lines")
+    held = import_index(lines).select("index", "doc").distinct()
+    modified = current_listing(corpus_listing(spark, data_dir)).groupBy(base_name("path").alias("doc")).agg(
+        F.max("modified_at").alias("modified_at"), F.lit(True).alias("current"))
+    has_terms = F.exists(tokens("text"), lambda t: ~t.isin(list(CORE_STOP_WORDS)))
+    indexable = current_docs(spark, data_dir).where(has_terms).select("doc").distinct()
+    files = checkpoint_table(modified.join(indexable.withColumn("indexable", F.lit(True)), "doc", "left"), "current-documents")
+    n_indexable = files.where("indexable").count()
+    counted = held.join(broadcast_if_bounded(files), "doc", "left").withColumn("built_at", _built_at("index")).groupBy("index").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.count_if(F.col("current").isNull()).alias("n_gone"),
+        F.count_if(F.col("modified_at") > F.col("built_at")).alias("n_stale"), F.count_if("indexable").alias("n_held"))
+    every = lines.select(parent_folder("file").alias("index")).distinct().join(counted, "index", "left").withColumn("built_at", _built_at("index"))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return every.select("index", "built_at", count("n_docs").alias("n_docs"), count("n_gone").alias("n_gone"),
+                        F.when(F.col("built_at").isNotNull(), count("n_stale")).alias("n_stale"), (n_indexable - count("n_held")).alias("n_missing"))

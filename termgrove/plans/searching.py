@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrove.functions.stopwords import CORE_STOP_WORDS
-from termgrove.functions.text import split_white_space
+from termgrove.functions.text import decode_utf8_lenient, parent_folder, split_white_space
+from termgrove.operators import asof, passages, similarity
 from termgrove.operators import search as S
 from termgrove.operators.postings import (
     PORTER, STEMMED, Profile, build_index, is_normalized, store_postings, write_postings,
 )
-from termgrove.plans.common import current_docs, dataset_keyed_docs, dump_lines
-from termgrove.session import new_work_dir
+from termgrove.operators.spelling import closest_terms
+from termgrove.plans.common import corpus_listing, current_docs, dataset_keyed_docs, dump_lines
+from termgrove.session import checkpoint_table, new_work_dir
+from termgrove.sources.corpus import keep_rows
 from termgrove.sources.index_text import import_index
 from termgrove.sources.tables import read_table
 
@@ -87,6 +90,63 @@ def term_cooccurrence_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.cooccurring_terms(_search_log(spark, data_dir))
 
 
+def suggest_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each searched stem that no document holds, the closest indexed term: a 'did you mean' correction.
+
+    Columns: term, suggestion, distance (1 or 2), df of the suggestion, n_queries that search the stem.
+    """
+    index = search_index(spark, data_dir)
+    vocabulary = checkpoint_table(index.groupBy("term").agg(F.count(F.lit(1)).alias("df")), "vocabulary")
+    asked = S.analyze_queries(_search_log(spark, data_dir)).groupBy("term").agg(F.count(F.lit(1)).alias("n_queries"))
+    unknown = checkpoint_table(asked.join(vocabulary, "term", "left_anti"), "unknown-stems")
+    return closest_terms(unknown, vocabulary).join(unknown, "term").select("term", "suggestion", "distance", "df", "n_queries")
+
+
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each indexed document the five others most similar in wording, to move on to from a search result."""
+    return similarity.related_documents(search_index(spark, data_dir))
+
+
+def search_excerpts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each top-five result matched: the passage of the document that holds most of the query's stems."""
+    return passages.search_excerpts(search_top5(spark, data_dir), current_docs(spark, data_dir), _search_log(spark, data_dir))
+
+
+def search_near(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each logged query of several stems, the files in which all of them stand within ``n`` words."""
+    return passages.search_near(current_docs(spark, data_dir), _search_log(spark, data_dir), n)
+
+
+def search_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five for every logged query, from the corpus as it was listed when the query was submitted."""
+    listing = corpus_listing(spark, data_dir)
+    periods = checkpoint_table(asof.version_periods(listing), "version-rows")
+    texts = keep_rows(listing, periods).select("file_id", decode_utf8_lenient("content").alias("text"))
+    return asof.search_as_of(texts, periods, read_table(spark, data_dir, "search_log"))
+
+
+def stored_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored indexes that can be selected for search, by folder (column ``index``)."""
+    return read_table(spark, data_dir, "index_lines").select(parent_folder("file").alias("index")).distinct()
+
+
+def search_selected_index(spark: SparkSession, data_dir: str, index: str | None = None, query: str | None = None) -> DataFrame:
+    """One typed query answered from one stored index alone: its five best documents and all that hold every stem.
+
+    By default the last index by name is selected and the most frequent logged query asked.
+    """
+    stored = stored_indexes(spark, data_dir)
+    chosen = stored.agg(F.max("index")).first()[0] if index is None else index
+    if chosen is None or stored.where(F.col("index") == chosen).isEmpty():
+        raise ValueError(f"no stored index {chosen!r}; stored_indexes() lists those that can be selected")
+    if query is None:
+        asked = S.query_signatures(_search_log(spark, data_dir)).groupBy("phrase_text").agg(F.count(F.lit(1)).alias("n"))
+        top = asked.orderBy(F.col("n").desc(), "phrase_text").first()
+        query = top["phrase_text"] if top else ""
+    lines = read_table(spark, data_dir, "index_lines").where(parent_folder("file") == chosen)
+    return S.search_request(import_index(lines), current_docs(spark, data_dir).select("doc", "text"), query)
+
+
 def search_top5_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five documents for every logged query within each dataset folder.
 
@@ -204,8 +264,11 @@ def query_term_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
         "term", "n_queries", "n_occurrences", F.coalesce(F.col("df"), F.lit(0)).cast("bigint").alias("df"))
 
 
-def search_request(spark: SparkSession, data_dir: str, query: str = "cloud computing") -> DataFrame:
-    """One typed query: its top five documents and every document that holds all its stems."""
+def search_request(spark: SparkSession, data_dir: str, query: str = "cloud computing", path: str | None = None) -> DataFrame:
+    """One typed query: its top five documents and every document that holds all its stems.
+
+    With ``path`` the index saved there by :func:`save_search_index` answers, without a rebuild.
+    """
     docs = current_docs(spark, data_dir)
-    index = search_index(spark, data_dir, docs=docs)
+    index = load_search_index(spark, path) if path else search_index(spark, data_dir, docs=docs)
     return S.search_request(index, docs.select("doc", "text"), query)

@@ -93,7 +93,12 @@ def _cut_positions(rows: DataFrame, max_rows: int) -> list[tuple[str, int]]:
 
 
 def current_files(listing: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
-    """The listing restricted to exactly one row (with content) per path: its current version.
+    """The listing restricted to exactly one row (with content) per path: its current version."""
+    return keep_rows(listing, current_listing(listing), max_broadcast_rows)
+
+
+def keep_rows(listing: DataFrame, winners: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+    """The rows of the listing (with content) whose identity is in ``winners``, without shuffling their bytes.
 
     ``max_broadcast_rows`` bounds the superseded rows that one join broadcasts (by
     default the session's broadcast limits); more of them mean more joins, each over
@@ -101,8 +106,7 @@ def current_files(listing: DataFrame, max_broadcast_rows: int | None = None) ->
     """
     listing = _ensure_row_identity(listing)
     spark, keys = listing.sparkSession, [ROW_FILE, ROW_INDEX]
-    winners = current_listing(listing).select(*keys)
-    superseded = checkpoint_table(listing.select(*keys).join(winners, keys, "left_anti"), "superseded-rows")
+    superseded = checkpoint_table(listing.select(*keys).join(winners.select(*keys), keys, "left_anti"), "superseded-rows")
     longest = superseded.agg(F.max(F.octet_length(ROW_FILE))).first()[0]
     rows = spread(listing)
     if longest is None:

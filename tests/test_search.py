@@ -285,3 +285,14 @@ def test_zero_result_rate_by_day(spark, folder):
     got = {(d, q, z): rate for d, q, z, rate in collect(searching.zero_result_rate_by_day(spark, folder))}
     assert set(got) == {(d, n[d], zero[d]) for d in n}
     assert all(abs(rate - z / q) < 1e-12 for (_, q, z), rate in got.items())
+
+
+def test_phrases_beyond_the_byte_limit_are_not_fetched(spark, monkeypatch):
+    from termgrove.operators import phrases
+    texts = spark.createDataFrame([("a", "Rain over the cloud sea"), ("b", "sun")], "doc string, text string")
+    asked = spark.createDataFrame([("cloud sea",), ("sun",), ("",)], "phrase_text string")
+    assert collect(phrases.phrase_occurrences(texts, asked, max_bytes=100)) == {("a", "cloud sea"), ("b", "sun")}
+    fetch = type(asked).collect
+    monkeypatch.setattr(type(asked), "collect", lambda df: fetch(df) if df.columns != ["phrase_text"] else pytest.fail("the phrases were fetched"))
+    assert phrases.phrase_occurrences(texts, asked, max_bytes=20) is None
+    assert phrases.phrase_occurrences(texts, asked, max_phrases=1) is None

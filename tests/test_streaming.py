@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import Window
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 import model as M
 from termgrove.plans import benchmarks, continuous, indexing, searching
+from termgrove.streaming import jobs as J
 from termgrove.streaming.path_index import current_postings, upsert_batch
 
 
@@ -130,3 +132,48 @@ def test_stream_search_log_answers_each_query_once(spark, odd_dir):
 def test_stream_index_on_table_file(spark, small_dir):
     assert collect(continuous.stream_index_files(spark, small_dir)) == collect(
         indexing.build_index_stemmed(spark, small_dir))
+
+
+def bursts(rows, gap=dt.timedelta(hours=24)):
+    """Bursts of two or more searches per term, from (query, submitted_at) rows in any order."""
+    times, out = defaultdict(list), set()
+    for query, at in rows:
+        for term in (M.analyze(query) or [()])[0]:
+            times[term].append(at)
+    for term, all_times in times.items():
+        found = []
+        for at in sorted(all_times):
+            if found and at - found[-1][-1] < gap:
+                found[-1].append(at)
+            else:
+                found.append([at])
+        out |= {(term, b[0], b[-1], len(b)) for b in found if len(b) > 1}
+    return out
+
+
+def utc(rows):
+    return {(t, a.astimezone(dt.timezone.utc), b.astimezone(dt.timezone.utc), n) for t, a, b, n in rows}
+
+
+def test_search_bursts_in_any_order_and_after_a_restart(spark, odd_dir):
+    from termgrove.streaming import bursts as B
+    land, work = _landing(spark, odd_dir, "search_log", 5, F.rand(9)), tempfile.mkdtemp(prefix="bursts-")
+    rows = [(r["query"], r["submitted_at"]) for r in M.rows(odd_dir, "search_log")]
+    want = utc(bursts(rows))
+    stream = lambda: J.read_table_stream(spark, land, "search_log", 1)
+    B.stream_bursts(stream(), work + "/b", work + "/c", merge_every=2)
+    B.stream_bursts(stream(), work + "/b", work + "/c", merge_every=2)
+    assert want and utc(collect(B.current_bursts(spark, work + "/b"))) == want
+    # Late rows: one joins two bursts, one makes a burst of what was a single search.
+    term, start, end, n = max(want, key=lambda b: b[3])
+    late = [(10**9 + i, term, end + dt.timedelta(hours=20 * i)) for i in range(1, 4)]
+    spark.createDataFrame([(i, q, at.astimezone().replace(tzinfo=None)) for i, q, at in late], "query_id bigint, query string, submitted_at timestamp").coalesce(1).write.mode(
+        "append").parquet(f"{land}/search_log.parquet")
+    B.stream_bursts(stream(), work + "/b", work + "/c", merge_every=2)
+    zoned = [(q, at.astimezone(dt.timezone.utc)) for q, at in rows] + [(q, at) for _, q, at in late]
+    assert utc(collect(B.current_bursts(spark, work + "/b"))) == utc(bursts(zoned)) != want
+
+
+def test_search_bursts_job(spark, small_dir):
+    rows = [(r["query"], r["submitted_at"]) for r in M.rows(small_dir, "search_log")]
+    assert utc(collect(continuous.search_bursts(spark, small_dir))) == utc(bursts(rows))
