@@ -98,7 +98,13 @@ def current_files(listing: DataFrame, max_broadcast_rows: int | None = None) ->
 
 
 def keep_rows(listing: DataFrame, winners: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
-    """The rows of the listing (with content) whose identity is in ``winners``, without shuffling their bytes.
+    """The rows of the listing (with content) whose identity is in ``winners``, without shuffling their bytes."""
+    keys = [ROW_FILE, ROW_INDEX]
+    return drop_rows(listing, _ensure_row_identity(listing).select(*keys).join(winners.select(*keys), keys, "left_anti"), max_broadcast_rows)
+
+
+def drop_rows(listing: DataFrame, superseded: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
+    """The rows of a table with row identity less those whose identity is in ``superseded``.
 
     ``max_broadcast_rows`` bounds the superseded rows that one join broadcasts (by
     default the session's broadcast limits); more of them mean more joins, each over
@@ -106,7 +112,7 @@ def keep_rows(listing: DataFrame, winners: DataFrame, max_broadcast_rows: int |
     """
     listing = _ensure_row_identity(listing)
     spark, keys = listing.sparkSession, [ROW_FILE, ROW_INDEX]
-    superseded = checkpoint_table(listing.select(*keys).join(winners.select(*keys), keys, "left_anti"), "superseded-rows")
+    superseded = checkpoint_table(superseded.select(*keys), "superseded-rows")
     longest = superseded.agg(F.max(F.octet_length(ROW_FILE))).first()[0]
     rows = spread(listing)
     if longest is None:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrove.session import checkpoint_table
+
 # Physical identity of a listing row: which Parquet file and which row in it.  Rows
 # that repeat exactly (a re-run listing) are told apart by it without shuffling bytes.
 ROW_FILE = "src_file"
@@ -21,8 +24,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_with_row_identity(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet adding (src_file, src_row), the physical identity of each row."""
-    return spark.read.parquet(path).select(
-        "*",
-        F.col("_metadata.file_path").alias(ROW_FILE),
-        F.col("_metadata.row_index").alias(ROW_INDEX),
-    )
+    return _with_identity(spark.read.parquet(path))
+
+
+def _with_identity(rows: DataFrame) -> DataFrame:
+    return rows.select("*", F.col("_metadata.file_path").alias(ROW_FILE), F.col("_metadata.row_index").alias(ROW_INDEX))
+
+
+def with_row_identity(rows: DataFrame) -> DataFrame:
+    """``rows`` with (src_file, src_row); what is not a plain scan of Parquet files is written as such first."""
+    try:
+        return _with_identity(rows)
+    except AnalysisException:
+        return _with_identity(checkpoint_table(rows, "identified-rows"))
