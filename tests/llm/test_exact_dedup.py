@@ -29,11 +29,12 @@ def test_groups_equal_a_plain_comparison(make_docs, prose):
     assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == sorted(r["doc_id"] for r in rows if r["kept"])
 
 
-def test_a_full_filter_changes_nothing(make_docs, prose, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "FILTER_WORDS", 1)
+def test_a_filter_in_parts_changes_nothing(make_docs, prose, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FILTER_WORDS", 16)
     texts = prose(200, 3, vocabulary=20)
     rows = exact_dedup.group_copies(make_docs(texts)).collect()
     assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) for r in rows} == expected(texts)
+    assert {r["doc_id"] for r in exact_dedup.drop_copies(make_docs(texts)).collect()} == {r["doc_id"] for r in rows if r["kept"]}
 
 
 def test_repeated_rows_and_missing_ids(spark):
