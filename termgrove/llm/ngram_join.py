@@ -17,7 +17,8 @@ at least the threshold are linked, and linked documents form components.
 
 Texts are lower-cased in A-Z only.  Texts with fewer words than a shingle are one shingle
 as a whole; null and blank texts have none and are linked with nothing.  Repeated rows are
-equal sets.  Rows without a doc_id are linked through equal sets only.
+equal sets.  Rows are told apart by their place in the table, so repeated or missing doc_ids
+do no harm.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrove.llm.components import connected_components
 from termgrove.llm.words import whole_text
 from termgrove.session import broadcast_if_bounded, checkpoint_table
+from termgrove.sources.corpus import drop_rows
+from termgrove.sources.tables import ROW_FILE, ROW_INDEX, with_row_identity
 
 BLOCK = 4000
 BITS = 2048
@@ -94,8 +97,13 @@ def _longs(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
 
-def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, node (equal for equal sets) and the looked-at share of the hashes."""
+def _text_key() -> Column:
+    """A hash by which a text can be found again."""
+    return F.xxhash64(whole_text())
+
+
+def document_sets(docs: DataFrame, n: int, percent: int, ids: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``ids``, text_key, n_shingles, node (equal for equal sets) and the looked-at share of the hashes."""
     share = np.uint64(min(0.9, 2 * (100 - percent) / 100) * 2**64)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,21 +111,21 @@ def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             found = [shingles(t, n) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    *batch.columns[:-1],
                     pa.array([len(s) for s in found], pa.int64()),
                     pa.array([_node(s) if len(s) else None for s in found], pa.int64()),
                     _longs([s[: np.searchsorted(s, share)] for s in found]),
                 ],
-                ["doc_id", "n_shingles", "node", "looked"],
+                [*batch.schema.names[:-1], "n_shingles", "node", "looked"],
             )
 
-    rows = docs.select("doc_id", whole_text().alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(collect, f"doc_id {kind}, n_shingles bigint, node bigint, looked array<bigint>")
+    rows = docs.select(*ids, _text_key().alias("text_key"), whole_text().alias("text"))
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema[:-1])
+    return rows.mapInArrow(collect, f"{kept}, n_shingles bigint, node bigint, looked array<bigint>")
 
 
 def _possible_partners(sets: DataFrame, percent: int) -> DataFrame:
-    """One row (node, doc_id) for each node that may have a partner."""
+    """One row (node, text_key) for each node that may have a partner."""
     own = (
         sets.select("node", F.explode("looked").alias("shingle"))
         .groupBy("shingle")
@@ -126,11 +134,11 @@ def _possible_partners(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("node")
         .agg(F.count("*").alias("own"))
     )
-    nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
+    nodes = sets.where("node is not null").groupBy("node").agg(F.min("text_key").alias("text_key"), F.min("n_shingles").alias("n_shingles"))
     return (
         nodes.join(own, "node", "left")
-        .where((100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n_shingles")) & F.col("doc_id").isNotNull())
-        .select("node", "doc_id")
+        .where(100 * F.coalesce("own", F.lit(0)) <= (100 - percent) * F.col("n_shingles"))
+        .select("node", "text_key")
     )
 
 
@@ -149,8 +157,8 @@ def _candidate_sets(docs: DataFrame, partners: DataFrame, n: int, percent: int)
                 ["node", "size", "parts", "shingles"],
             )
 
-    ids = broadcast_if_bounded(partners.select("doc_id").distinct())
-    texts = docs.select("doc_id", whole_text().alias("text")).join(ids, "doc_id", "left_semi").select("text")
+    keys = broadcast_if_bounded(partners.select("text_key").distinct())
+    texts = docs.select(_text_key().alias("text_key"), whole_text().alias("text")).join(keys, "text_key", "left_semi").select("text")
     return texts.mapInArrow(collect, "node bigint, size bigint, parts array<bigint>, shingles binary")
 
 
@@ -227,21 +235,31 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> Dat
     return _tiles(candidates, _groups(candidates), percent).groupBy("tile").applyInPandas(compare, "u bigint, v bigint")
 
 
-def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, and the smallest doc_id that links lead to."""
-    sets = checkpoint_table(document_sets(docs, n, percent), "ngram-documents")
+def _linked_rows(docs: DataFrame, n: int, percent: int, *ids: str) -> DataFrame:
+    """The columns ``ids`` with n_shingles and component, null for texts without words."""
+    sets = checkpoint_table(document_sets(docs, n, percent, ids), "ngram-documents")
     components = connected_components(similar_pairs(docs, sets, n, percent))
-    rows = (
-        sets.select("doc_id", "n_shingles", "node")
+    return (
+        sets.select(*ids, "n_shingles", "node")
         .join(broadcast_if_bounded(components), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
+
+
+def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: doc_id, n_shingles, and the smallest doc_id that links lead to."""
+    rows = _linked_rows(docs, n, percent, "doc_id")
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id; columns unchanged."""
-    linked = link_documents(docs, n, percent)
-    dropped = checkpoint_table(linked.where("doc_id != component_id").select("doc_id").distinct(), "similar-documents")
-    return docs.join(broadcast_if_bounded(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """One document of each component, the one with the smallest doc_id (null last); columns unchanged."""
+    rows = with_row_identity(docs)
+    linked = checkpoint_table(_linked_rows(rows, n, percent, "doc_id", ROW_FILE, ROW_INDEX).where("component is not null"), "linked-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW_FILE, ROW_INDEX)
+    several = linked.groupBy("component").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("first")).where("n > 1")
+    place = F.struct(ROW_FILE, ROW_INDEX)
+    later = linked.join(broadcast_if_bounded(several.select("component", f"first.{ROW_FILE}", f"first.{ROW_INDEX}").select(
+        "component", F.struct(ROW_FILE, ROW_INDEX).alias("stays"))), "component").where(place != F.col("stays"))
+    return drop_rows(rows, later).select(*docs.columns)

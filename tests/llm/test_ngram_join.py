@@ -60,3 +60,14 @@ def test_one_document_of_each_component_stays(make_docs, prose):
 
 def test_empty_table(make_docs):
     assert ngram_join.link_documents(make_docs([])).count() == 0
+
+
+def test_rows_with_repeated_or_missing_ids_are_told_apart(spark, prose):
+    text = " ".join(prose(1, 400, seed=5) * 3)
+    rows = [(1, text), (2, text + " more"), (2, "a clean text that is like no other one"), (None, text + " and more"), (None, "another clean text without an id"),
+            (3, "twice the same words in one row"), (3, "twice the same words in one row"), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted(map(tuple, ngram_join.drop_similar(docs).collect()), key=str)
+    assert kept == sorted([rows[0], rows[2], *rows[4:6], *rows[7:]], key=str)
+    linked = {r["component_id"] for r in ngram_join.link_documents(docs.where("doc_id is null or doc_id = 1")).collect()}
+    assert linked == {1, None}
