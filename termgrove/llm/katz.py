@@ -37,6 +37,7 @@ from termgrove.session import new_work_dir
 FREQUENT_SHARE = 0.001
 KEPT_WORDS = 10_000  # counts that a task keeps while it looks for frequent words
 DISCOUNTED = 5  # counts up to this are discounted
+TOKENS_PER_BUCKET = 1_000_000  # their counting takes some hundred bytes a token in one task
 BATCH_DOCS = 2000  # per row of packed pairs; at most 32,767
 START, END = np.uint64(0), np.uint64(1)
 IDS = pa.list_(pa.struct([("id", pa.string()), ("tokens", pa.int64()), ("held_out", pa.bool_())]))
@@ -44,11 +45,12 @@ COUNTS = ["once", "twice", "three", "four", "five"]
 
 
 class Frequent(NamedTuple):
-    """Hashes of frequent words (sorted) with their training counts; the training size."""
+    """Hashes of frequent words (sorted) with their training counts; the size of the training texts and of all."""
 
     hashes: np.ndarray
     counts: np.ndarray
     train_tokens: int
+    all_tokens: int
 
 
 def _words(text: str) -> list[bytes]:
@@ -72,8 +74,8 @@ def _largest(found: Counter, size: int) -> Counter:
     return Counter({w: n - least for w, n in found.items() if n > least})
 
 
-def _candidates(docs: DataFrame) -> list[bytes]:
-    """Every word with at least ``FREQUENT_SHARE`` of all words, and some just below."""
+def _candidates(docs: DataFrame) -> tuple[list[bytes], int]:
+    """Every word with at least ``FREQUENT_SHARE`` of all words, and some just below; the number of all words."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, total = Counter(), 0
@@ -92,8 +94,8 @@ def _candidates(docs: DataFrame) -> list[bytes]:
     merged = docs.select("text").mapInArrow(summarize, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     # No more words than this can have the share.
     top = merged.orderBy(F.desc("n"), F.asc_nulls_first("word")).limit(int(1 / share) + 2).collect()
-    least = share * top[0]["n"] if top else 0
-    return sorted(bytes(r["word"]) for r in top if r["word"] is not None and r["n"] >= least)
+    total = top[0]["n"] if top else 0
+    return sorted(bytes(r["word"]) for r in top if r["word"] is not None and r["n"] >= share * total), total
 
 
 def frequent_words(docs: DataFrame) -> Frequent:
@@ -101,7 +103,7 @@ def frequent_words(docs: DataFrame) -> Frequent:
 
     ``docs`` has text and held_out.
     """
-    words = _candidates(docs)
+    words, total = _candidates(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, tokens, texts = np.zeros(len(words), np.int64), 0, 0
@@ -119,7 +121,7 @@ def frequent_words(docs: DataFrame) -> Frequent:
     hashes = np.append(_hash(words), END)
     counts = np.array([totals.get(i, 0) for i in range(len(hashes))], np.int64)
     order = np.argsort(hashes)
-    return Frequent(hashes[order], counts[order], totals.get(len(hashes), 0))
+    return Frequent(hashes[order], counts[order], totals.get(len(hashes), 0), total)
 
 
 def _runs(*sorted_keys: np.ndarray) -> np.ndarray:
@@ -156,18 +158,18 @@ def pair_buckets(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame
                 bucket = ((word ^ (spread * np.uint64(0x9E3779B97F4A7C15))) >> np.uint64(20)) % np.uint64(buckets)
                 order = np.lexsort((before, word, bucket))
                 bucket, word, before, place = bucket[order], word[order], before[order], place[order]
-                ends = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+                starts = _runs(bucket)
                 rows = {k: [] for k in ("bucket", "batch", "words", "befores", "before", "times", "places", "docs")}
-                for b in np.flatnonzero(np.diff(ends)).tolist():
-                    w, v = word[ends[b] : ends[b + 1]], before[ends[b] : ends[b + 1]]
+                for start, end in zip(starts, np.append(starts[1:], len(bucket)), strict=True):
+                    w, v = word[start:end], before[start:end]
                     pairs = _runs(w, v)
                     words = _runs(w[pairs])
-                    rows["bucket"].append(b)
+                    rows["bucket"].append(int(bucket[start]))
                     rows["words"].append(w[pairs][words].tobytes())
                     rows["befores"].append(np.diff(words, append=len(pairs)).astype("<u4").tobytes())
                     rows["before"].append(v[pairs].tobytes())
                     rows["times"].append(np.diff(pairs, append=len(w)).astype("<u4").tobytes())
-                    rows["places"].append(place[ends[b] : ends[b + 1]].tobytes())
+                    rows["places"].append(place[start:end].tobytes())
                 n = len(rows["bucket"])
                 rows["batch"], rows["docs"] = [name] * n, [len(tokens)] * n
                 # The documents themselves travel with the first row.
@@ -314,7 +316,7 @@ def score_texts(docs: DataFrame, held_out: Column, buckets: int | None = None) -
     spark = docs.sparkSession
     rows = docs.select("doc_id", whole_text().alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     frequent = frequent_words(rows)
-    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), frequent.all_tokens // TOKENS_PER_BUCKET)
     path, columns = new_work_dir(spark, "katz"), from_arrow_schema(COUNTED)
     counted = pair_buckets(rows, frequent, buckets).groupBy("bucket").applyInArrow(lambda b: count_bucket(b, frequent), columns)
     counted.write.partitionBy("kind").parquet(path)
@@ -346,7 +348,7 @@ def score_texts(docs: DataFrame, held_out: Column, buckets: int | None = None) -
         "n_tokens",
         (F.col("n_tokens") - F.get("tallies", F.lit(DISCOUNTED + 1))).alias("n_known"),
         F.lit(frequent.train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") - F.col("n_tokens") * float(np.log10(n + vocabulary + 1))).alias("base_score"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(frequent.train_tokens + vocabulary + 1))).alias("base_score"),
         # A word's count plus one divides the probabilities of what follows it, so their sum is that of the base score.
         (F.col("logs") - F.col("base") + tallied + F.coalesce("backoff", F.lit(0.0))).alias("score"),
     )

@@ -79,7 +79,17 @@ def test_tables_without_training_rows(make_docs):
     assert katz.score_texts(make_docs([]), F.lit(False)).count() == 0
     rows = katz.score_texts(make_docs(["a b", None]), F.lit(True)).collect()
     assert {(r["n_tokens"], r["n_known"], r["train_tokens"]) for r in rows} == {(3, 0, 0), (1, 0, 0)}
-    assert all(math.isfinite(r["score"]) for r in rows)
+    assert all(math.isfinite(r["score"]) and r["base_score"] == 0 for r in rows)
+
+
+def test_more_tokens_go_to_more_buckets(make_docs, prose, monkeypatch):
+    texts, most = prose(300, 60), []
+    want = {r["doc_id"]: r["score"] for r in katz.score_texts(make_docs(texts), F.lit(False)).collect()}
+    monkeypatch.setattr(katz, "TOKENS_PER_BUCKET", 200)
+    pairs = katz.pair_buckets
+    monkeypatch.setattr(katz, "pair_buckets", lambda docs, frequent, buckets: most.append(buckets) or pairs(docs, frequent, buckets))
+    got = {r["doc_id"]: r["score"] for r in katz.score_texts(make_docs(texts), F.lit(False)).collect()}
+    assert most == [sum(len(t.split()) for t in texts) // 200] and got == pytest.approx(want, rel=1e-5)
 
 
 def test_frequent_words_are_found_wherever_they_stand(spark):
