@@ -45,6 +45,15 @@ PORT = rf"(?:{S}[1-4]\.\d)?(?: (?:international|unported|generic))?"
 # Names of licenses: label, keyword that must occur (lower case), pattern.  Where one name
 # begins with another, the longer one stands first.
 NAMES = (
+    ("agpl-3", "version", r"version 3(?:\.0)? of the (?:gnu )?(?:affero general public licen[cs]e|agpl)"),
+    ("lgpl-2.1", "version", r"version 2\.1 of the (?:gnu )?(?:lesser general public licen[cs]e|lgpl)"),
+    ("lgpl-2", "version", r"version 2(?:\.0)? of the (?:gnu )?(?:library general public licen[cs]e|lgpl)"),
+    ("lgpl-3", "version", r"version 3(?:\.0)? of the (?:gnu )?(?:lesser general public licen[cs]e|lgpl)"),
+    ("gpl-1", "version", r"version 1(?:\.0)? of the (?:gnu )?(?:general public licen[cs]e|gpl)"),
+    ("gpl-2", "version", r"version 2(?:\.0)? of the (?:gnu )?(?:general public licen[cs]e|gpl)"),
+    ("gpl-3", "version", r"version 3(?:\.0)? of the (?:gnu )?(?:general public licen[cs]e|gpl)"),
+    ("apache-2", "version", r"version 2(?:\.0)? of the apache(?: software)? licen[cs]e"),
+    ("mpl-2", "version", r"version 2(?:\.0)? of the mozilla public licen[cs]e"),
     ("mit-0", "mit", r"mit(?:-0| no attribution)"),
     ("mit", "mit", r"mit"),
     ("mit", "expat", r"expat"),
@@ -259,7 +268,7 @@ TEXTS = (
 )
 
 GRANT = (
-    r"(?:(?:licen[cs]ed|released|distributed|published|available|provided|covered|modify it) (?:\w+ ){0,2}?(?:under|in|into|by)|subject to) "
+    r"(?:(?:licen[cs]ed|released|distributed|published|available|provided|covered|modify it) (?:\w+ ){0,2}?(?:under|into|in(?= the public domain))|subject to) "
     r"(?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:an? )?"
 )
 
@@ -267,13 +276,16 @@ GRANT = (
 FORMS = (
     (r"spdx-license-identifier:\s*", 1.0),
     (GRANT, 0.95),
-    (r"licen[cs]e\s*[:=]\s*\W?", 0.9),
+    (r"licen[cs]e[\"']?\s*[:=]\s*\W?", 0.9),
     (r"licen[cs]e (?:is|was) (?:the )?", 0.7),
 )
 # Or they name the license and then call it one.
 CALLED_LICENSE = r"(?=(?:[\s-]+style)? licen[cs]e\b)"
 CALLED_CONFIDENCE = 0.8
 
+# What stands between the names of an expression or a list; the first one may be in parentheses too.
+LINK = r"\)*(?:,? (?:and/or|and|or)(?: the)?|,|/) ?\(*"
+
 # What a blank in a pattern stands for: white space, with the comment mark of a new line.
 GAP = r"(?:\s+(?:(?:[*#;%>|!/]+|--)\s*)?)"
 
@@ -301,13 +313,13 @@ def _signatures() -> Column:
 def _statements(text: Column) -> Column:
     """The distinct statements of a license in a text, with the confidence of their form."""
     names = f"(?:{'|'.join(name for _, _, name in NAMES)})"
-    named = f"(?:{'|'.join(before for before, _ in FORMS)}){names}|{names}{CALLED_LICENSE}"
+    named = rf"(?:{'|'.join(before for before, _ in FORMS)})\(*{names}(?:{LINK}{names})*|{names}{CALLED_LICENSE}"
 
     def hits(pattern: str) -> Column:
         return F.regexp_extract_all(text, F.lit(_regex(pattern)), F.lit(0))
 
     def confidence(hit: Column) -> Column:
-        known = [F.when(hit.rlike("^" + _regex(f"{before}{names}")), F.lit(value)) for before, value in FORMS]
+        known = [F.when(hit.rlike("^" + _regex(rf"{before}\(*{names}")), F.lit(value)) for before, value in FORMS]
         return F.coalesce(*known, F.lit(CALLED_CONFIDENCE))
 
     # Every form holds the word license or is a grant.

@@ -110,3 +110,22 @@ def test_license_texts_and_headers(make_docs):
         "permission to leave is hereby granted to all": "",
     }
     assert labels(make_docs, list(expected)) == expected
+
+
+def test_plain_prose_lists_and_expressions(make_docs):
+    expected = {
+        "a paper published by MIT researchers": "",
+        "published in MIT Technology Review": "",
+        "provided by ISC West": "",
+        "distributed by Artistic Productions": "",
+        "released by the team under the MIT License": "mit",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2,mit",
+        "SPDX-License-Identifier: (GPL-2.0 OR MIT)": "gpl-2,mit",
+        "SPDX-License-Identifier: (MIT AND (LGPL-2.1 OR BSD-3-Clause))": "bsd-3-clause,lgpl-2.1,mit",
+        "Dual licensed under the MIT and GPL licenses": "gpl,mit",
+        "under the terms of version 2 of the GNU General Public License": "",
+        "licensed under the terms of version 2 of the GNU General Public License": "gpl-2",
+        '"license": "Apache-2.0"': "apache-2",
+        "released in the public domain": "public-domain",
+    }
+    assert labels(make_docs, list(expected)) == expected
