@@ -37,7 +37,7 @@ from termgrove.session import new_work_dir
 FREQUENT_SHARE = 0.001
 KEPT_WORDS = 10_000  # counts that a task keeps while it looks for frequent words
 DISCOUNTED = 5  # counts up to this are discounted
-TOKENS_PER_BUCKET = 1_000_000  # their counting takes some hundred bytes a token in one task
+TOKENS_PER_BUCKET = 1_300_000  # as many have been counted in executors of 3 GB
 BATCH_DOCS = 2000  # per row of packed pairs; at most 32,767
 START, END = np.uint64(0), np.uint64(1)
 IDS = pa.list_(pa.struct([("id", pa.string()), ("tokens", pa.int64()), ("held_out", pa.bool_())]))
