@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from termgrove.functions.stopwords import CORE_STOP_WORDS
 from termgrove.functions.text import decode_utf8_lenient, parent_folder, split_white_space
-from termgrove.operators import asof, passages, similarity
+from termgrove.operators import asof, pages, passages, similarity
 from termgrove.operators import search as S
 from termgrove.operators.postings import (
     PORTER, STEMMED, Profile, build_index, is_normalized, store_postings, write_postings,
@@ -215,6 +215,22 @@ def search_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                           _search_log(spark, data_dir), k=5)
 
 
+def search_dump_pages(spark: SparkSession, data_dir: str, pages_path: str | None = None) -> DataFrame:
+    """Top five pages of the dump files for every logged query, so that readers get an article, not a whole dump.
+
+    Columns: query_id, path, first_line, title, score, rank.  The table of all pages (path,
+    first_line, title) is written to ``pages_path``, by default a fresh folder.
+    """
+    paged = checkpoint_table(pages.page_lines(read_table(spark, data_dir, "dump_lines")), "page-lines")
+    pages_path = pages_path or new_work_dir(spark, "dump_pages")
+    pages.page_titles(paged).write.parquet(pages_path)
+    texts = paged.select(pages.page_key().alias("doc"), F.col("line").alias("text"))
+    hits = S.search_top_k(build_index(texts, STEMMED, normalize=True), texts, _search_log(spark, data_dir), k=5)
+    found = hits.select("query_id", *pages.page_of("doc"), "score", "rank")
+    return found.join(spark.read.parquet(pages_path), ["path", "first_line"]).select(
+        "query_id", "path", "first_line", "title", "score", "rank")
+
+
 def zero_result_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged queries with no result and why: blank, stop_words_only or no_match."""
     log = _search_log(spark, data_dir)
