@@ -1,7 +1,8 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words.  A document's expected number of copies is
-its source's target over its source's size (times an optional weight).  Whole copies
+Each source gets a target number of words.  The documents of a source have expected
+numbers of copies in proportion to their weights, none above ``MAX_COPIES``, whose words
+add up to the target.  By default short texts have half the weight of others.  Whole copies
 are certain.  For the fraction left over, documents are ranked by random odds over
 inclusion odds and taken in that order until the source's target is reached, so the
 sample has a fixed size in words and each document keeps its own probability.
@@ -27,6 +28,7 @@ from termgrove.session import broadcast_if_bounded, checkpoint_table
 MAX_COPIES = 3
 WEIGHTS = (5.0, 2.0, 1.0)
 BINS = 4096
+SHORT_CHARS = 500
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -58,9 +60,28 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_cop
     )
 
 
-def _expected(weight: Column, max_copies: int) -> Column:
-    mean = F.coalesce(F.try_divide("target", "weighted_size"), F.lit(0.0))
-    return F.least(F.lit(float(max_copies)), mean * weight)
+def document_weight() -> Column:
+    """Half the weight for texts of fewer than ``SHORT_CHARS`` characters."""
+    return F.when(F.length(whole_text()) < SHORT_CHARS, F.lit(0.5)).otherwise(F.lit(1.0))
+
+
+def _with_levels(targets: DataFrame, sizes: DataFrame, max_copies: int) -> DataFrame:
+    """``targets`` with ``level``, the expected copies of a document of weight 1 in each source.
+
+    If only the heaviest weights were cut to ``max_copies``, the rest would have to reach
+    the target at some level.  No such level exceeds the true one, and that of the weights
+    which really are cut equals it, so the largest is taken.
+    """
+    by_weight = sizes.groupBy(F.col("source").alias("of"), "weight").agg(F.sum("size").alias("size"))
+    heaviest = Window.partitionBy("source").orderBy(F.desc("weight"))
+    cut = F.coalesce(F.sum("size").over(heaviest.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("size") * F.col("weight")).over(heaviest.rowsBetween(0, Window.unboundedFollowing))
+    return (
+        targets.join(by_weight, F.col("source").eqNullSafe(F.col("of")))
+        .withColumn("level", F.try_divide(F.col("target") - max_copies * cut, rest))
+        .groupBy("source", "source_size", "target")
+        .agg(F.coalesce(F.max("level"), F.lit(0.0)).alias("level"))
+    )
 
 
 def _rank(doc_id: Column, expected: Column, seed: int) -> Column:
@@ -87,8 +108,8 @@ def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     ).drop("of")
 
 
-def _ranked(rows: DataFrame, weight: str | None, max_copies: int, seed: int) -> DataFrame:
-    expected = _expected(F.col(weight) if weight else F.lit(1.0), max_copies)
+def _ranked(rows: DataFrame, max_copies: int, seed: int) -> DataFrame:
+    expected = F.least(F.lit(float(max_copies)), F.col("level") * F.col("weight"))
     return rows.withColumn("expected", expected).withColumn("rank", _rank(F.col("doc_id"), F.col("expected"), seed))
 
 
@@ -109,15 +130,13 @@ def _crossing_bins(rows: DataFrame, goals: DataFrame) -> DataFrame:
     )
 
 
-def sampling_plan(sizes: DataFrame, targets: DataFrame, weight: str | None = None, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
-    """Per source its target, the weighted size of its documents and the last rank taken.
+def sampling_plan(sizes: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
+    """Per source its target, the copies expected per weight and the last rank taken.
 
-    ``sizes`` has doc_id, source, size and the optional positive ``weight`` column.
+    ``sizes`` has doc_id, source, size and a positive ``weight`` of few distinct values.
     """
-    w = F.col(weight) if weight else F.lit(1.0)
-    weighted = sizes.groupBy(F.col("source").alias("of")).agg(F.sum(F.col("size") * w).alias("weighted_size"))
-    goals = checkpoint_table(targets.join(weighted, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix-targets")
-    rows = _ranked(_with_source(sizes, goals), weight, max_copies, seed)
+    goals = checkpoint_table(_with_levels(targets, sizes, max_copies), "mix-targets")
+    rows = _ranked(_with_source(sizes, goals), max_copies, seed)
     crossing = checkpoint_table(_crossing_bins(rows, goals), "mix-crossing")
     in_bin = _with_source(rows, crossing).where(_bin(F.col("rank")) == F.col("cut_bin"))
     running = Window.partitionBy("source").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -132,30 +151,31 @@ def sampling_plan(sizes: DataFrame, targets: DataFrame, weight: str | None = Non
     return checkpoint_table(goals.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "mix-plan")
 
 
-def with_copies(rows: DataFrame, plan: DataFrame, weight: str | None = None, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
-    """``rows`` (doc_id, source) with the number of copies that the mix takes of each."""
-    ranked = _ranked(_with_source(rows, plan), weight, max_copies, seed)
+def with_copies(rows: DataFrame, plan: DataFrame, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
+    """``rows`` (doc_id, source, weight) with the number of copies that the mix takes of each."""
+    ranked = _ranked(_with_source(rows, plan), max_copies, seed)
     bin_ = _bin(F.col("rank"))
     taken = (bin_ < F.col("cut_bin")) | ((bin_ == F.col("cut_bin")) & (_order(F.col("rank"), F.col("doc_id")) <= F.col("last")))
     return ranked.withColumn("copies", F.floor("expected") + F.when(taken, 1).otherwise(0))
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    return checkpoint_table(docs.select("doc_id", "source", word_count(whole_text()).alias("size")), "mix-sizes")
+def document_sizes(docs: DataFrame, weight: Column) -> DataFrame:
+    return checkpoint_table(docs.select("doc_id", "source", weight.alias("weight"), word_count(whole_text()).alias("size")), "mix-sizes")
 
 
-def mix_sizes(docs: DataFrame) -> DataFrame:
+def mix_sizes(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     """One row per document: its size, its source's size and target, and the words taken of it."""
-    sizes = document_sizes(docs)
+    sizes = document_sizes(docs, document_weight() if weight is None else weight)
     plan = sampling_plan(sizes, source_targets(sizes))
     return with_copies(sizes, plan).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"), "source", "copies"
     )
 
 
-def mix(docs: DataFrame) -> DataFrame:
+def mix(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, columns unchanged."""
-    sizes = document_sizes(docs)
+    weight = document_weight() if weight is None else weight
+    sizes = document_sizes(docs, weight)
     plan = sampling_plan(sizes, source_targets(sizes))
-    rows = docs.select("doc_id", "source", F.struct("*").alias("doc"))
+    rows = docs.select("doc_id", "source", weight.alias("weight"), F.struct("*").alias("doc"))
     return with_copies(rows, plan).where("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from odd_texts import ODD_TEXTS
+from pyspark.sql import functions as F
 
 from termgrove.llm import mixing
 
@@ -53,3 +54,25 @@ def test_targets_are_met_and_shared_by_weight(make_docs, prose):
 def test_one_source_and_no_rows(make_docs):
     assert [r["taken"] for r in mixing.mix_sizes(make_docs(["a b", "c"])).orderBy("doc_id").collect()] == [2, 1]
     assert mixing.mix_sizes(make_docs([])).count() == 0
+
+
+@pytest.mark.parametrize("every, heavy, expected_heavy, expected_light", [(2, 3.0, 1.5, 0.5), (10, 50.0, 3.0, 7 / 9)])
+def test_documents_are_taken_in_proportion_to_their_weights(make_docs, every, heavy, expected_heavy, expected_light):
+    """Heavy documents get their multiple of copies, or three where that would be more."""
+    docs = make_docs(["one two three"] * 4000)
+    rows = mixing.mix_sizes(docs, F.when(F.col("doc_id") % every == 0, heavy).otherwise(1.0)).collect()
+    copies = {True: [], False: []}
+    for r in rows:
+        copies[r["doc_id"] % every == 0].append(r["copies"])
+    assert sum(copies[True]) / len(copies[True]) == pytest.approx(expected_heavy, abs=0.05)
+    assert sum(copies[False]) / len(copies[False]) == pytest.approx(expected_light, abs=0.05)
+    assert set(copies[True]) <= {1, 2, 3} and set(copies[False]) <= {0, 1}
+    assert abs(sum(r["taken"] for r in rows) - 12000) <= 3
+
+
+def test_short_texts_are_taken_half_as_often(make_docs):
+    docs = make_docs(["word " * 10, "word " * 200] * 1500)
+    copies = Counter()
+    for r in mixing.mix_sizes(docs).collect():
+        copies[r["size"]] += r["copies"]
+    assert copies[10] / copies[200] == pytest.approx(0.5, abs=0.06)
