@@ -14,6 +14,9 @@ at least the threshold are linked, and linked documents form components.
    band.  Within a tile, the differing bits of two hashed bitmaps bound the overlap from
    above; sorted arrays are intersected only for pairs that pass, and only while the two
    are not yet connected.
+5. The blocks of a large group first meet a few sets that represent the group.  What these
+   connect is not compared again: only the sets left over meet all the others, so that the
+   tiles of one large cluster grow with its size and not with its square.
 
 Texts are lower-cased in A-Z only.  Texts with fewer words than a shingle are one shingle
 as a whole; null and blank texts have none and are linked with nothing.  Repeated rows are
@@ -29,7 +32,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrove.llm.components import connected_components
@@ -39,6 +42,7 @@ from termgrove.sources.corpus import drop_rows
 from termgrove.sources.tables import ROW_FILE, ROW_INDEX, with_row_identity
 
 BLOCK = 4000
+REPRESENTATIVES = 16
 BITS = 2048
 PRIMES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
@@ -170,14 +174,19 @@ def _groups(candidates: DataFrame) -> DataFrame:
     return connected_components(edges)
 
 
-def link_sets(sizes: np.ndarray, arrays: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets: pairs of positions, at most one fewer than sets."""
+def link_sets(sizes: np.ndarray, arrays: list[np.ndarray], percent: int, known: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all similar sets: pairs of positions, at most one fewer than sets.
+
+    Sets that are equal in ``known`` are connected already.
+    """
+    if len(known) and (known == known[0]).all():
+        return []
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
     bitmaps = np.stack(
         [np.packbits((np.bincount((arrays[i] >> np.uint64(7)).astype(np.int64) % BITS, minlength=BITS) & 1).astype(bool)) for i in order]
     ).view(np.uint64)
-    label, links = np.arange(len(sizes)), []
+    label, links = known[order], []
     reach = np.searchsorted(100 * sizes, np.ceil(10000 * sizes / percent), side="right")
     for i in range(len(sizes)):
         others = i + 1 + np.flatnonzero(label[i + 1 : reach[i]] != label[i])
@@ -195,44 +204,97 @@ def link_sets(sizes: np.ndarray, arrays: list[np.ndarray], percent: int) -> list
     return links
 
 
-def _tiles(candidates: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidates with the tiles in which they are compared.
+def _places(bands: Column, blocks: Column, main: bool) -> Column:
+    """All blocks of the given bands."""
+    return F.flatten(
+        F.transform(
+            bands,
+            lambda band: F.transform(
+                F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: F.struct(F.lit(main).alias("main"), band.alias("band"), b.alias("block"))
+            ),
+        )
+    )
 
-    Small groups share a tile by hash.  A large group is dealt into blocks within bands
-    of size, and each pair of blocks in the same or neighbouring bands is one tile.
-    """
+
+def _near_bands() -> Column:
+    """The bands of size that hold all similar sets."""
+    return F.array(*[F.col("band") + d for d in (-1, 0, 1)])
+
+
+def _grouped_sets(candidates: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Each candidate once, with its group, the group's number of blocks, and its band of size."""
     count = groups.groupBy("component").agg(F.count("*").alias("members"))
     placed = groups.join(broadcast_if_bounded(count), "component").withColumn("blocks", F.ceil(F.col("members") / BLOCK))
-    bundles = groups.count() // BLOCK * 4 + 8
-    rows = candidates.dropDuplicates(["node"]).drop("parts").join(broadcast_if_bounded(placed), "node")
     band = F.floor(F.log(F.col("size") + 0.5) / F.log(F.lit(100 / percent)))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    me = F.struct(band.alias("band"), block.alias("block"))
-    others = F.flatten(
-        F.transform(
-            F.array(*[F.lit(d) for d in (-1, 0, 1)]),
-            lambda d: F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda b: F.struct((band + d).alias("band"), b.alias("block"))),
-        )
-    )
-    large = F.transform(others, lambda o: F.xxhash64("component", F.least(me, o), F.greatest(me, o)))
-    small = F.array(F.pmod(F.xxhash64("component"), F.lit(bundles)))
-    return rows.select("node", "component", "size", "shingles", F.explode(F.when(F.col("blocks") > 1, large).otherwise(small)).alias("tile"))
+    rows = candidates.dropDuplicates(["node"]).drop("parts").join(broadcast_if_bounded(placed), "node")
+    return rows.select("component", "node", F.col("node").alias("label"), "size", "shingles", "blocks", band.alias("band"))
 
 
-def similar_pairs(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links (u, v) between nodes that connect every two similar sets."""
-    partners = checkpoint_table(_possible_partners(sets, percent), "ngram-partners")
-    candidates = checkpoint_table(_candidate_sets(docs, partners, n, percent), "ngram-sets")
+def _first_tiles(rows: DataFrame, bundles: int) -> DataFrame:
+    """Small groups as a whole, several to a tile; blocks of large groups with the group's representatives."""
+
+    def block_of(band: Column, block: Column) -> Column:
+        return F.xxhash64("component", band, block)
+
+    own = block_of(F.col("band"), F.pmod(F.xxhash64("node"), F.col("blocks")))
+    members = rows.withColumn("tile", F.when(F.col("blocks") > 1, own).otherwise(F.pmod(F.xxhash64("component"), F.lit(bundles))))
+    turn = F.row_number().over(Window.partitionBy("component", "band").orderBy(F.xxhash64("node", F.lit(1)), "node"))
+    chosen = rows.where("blocks > 1").withColumn("turn", turn).where(F.col("turn") <= REPRESENTATIVES).drop("turn")
+    blocks = F.transform(_places(_near_bands(), F.col("blocks"), False), lambda p: block_of(p["band"], p["block"]))
+    return members.unionByName(chosen.withColumn("tile", F.explode(blocks)))
+
+
+def _remaining_tiles(large: DataFrame, components: DataFrame) -> DataFrame:
+    """Sets of large groups that are not all connected yet.
+
+    The sets outside of a group's largest component, in blocks, meet each other and that
+    component's blocks, whose own sets need no comparison among themselves.
+    """
+    found = broadcast_if_bounded(components.withColumnRenamed("component", "found"))
+    rows = large.join(found, "node", "left").withColumn("label", F.coalesce("found", "node")).drop("found")
+    counts = rows.groupBy("component", "label").agg(F.count("*").alias("n"))
+    split = counts.groupBy("component").agg(F.max(F.struct("n", "label")).alias("top"), F.sum("n").alias("all")).where("all > top.n")
+    split = split.select(
+        "component",
+        F.col("top.label").alias("main"),
+        F.ceil(F.col("top.n") / BLOCK).alias("main_blocks"),
+        F.ceil((F.col("all") - F.col("top.n")) / BLOCK).alias("rest_blocks"),
+    )
+    in_main = F.col("label") == F.col("main")
+    block = F.pmod(F.xxhash64("node"), F.when(in_main, F.col("main_blocks")).otherwise(F.col("rest_blocks")))
+    me = F.struct(in_main.alias("main"), F.col("band"), block.alias("block"))
+    rest = _places(_near_bands(), F.col("rest_blocks"), False)
+    others = F.when(in_main, rest).otherwise(F.concat(rest, _places(_near_bands(), F.col("main_blocks"), True)))
+    tiles = F.transform(others, lambda o: F.xxhash64("component", F.least(me, o), F.greatest(me, o)))
+    return rows.join(broadcast_if_bounded(split), "component").withColumn("tile", F.explode(tiles))
 
+
+def _links(tiles: DataFrame, percent: int) -> DataFrame:
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, group in tile.groupby("component"):
             nodes = group["node"].to_numpy()
             arrays = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
-            found += [(nodes[i], nodes[j]) for i, j in link_sets(group["size"].to_numpy(), arrays, percent)]
+            found += [(nodes[i], nodes[j]) for i, j in link_sets(group["size"].to_numpy(), arrays, percent, group["label"].to_numpy())]
         return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
 
-    return _tiles(candidates, _groups(candidates), percent).groupBy("tile").applyInPandas(compare, "u bigint, v bigint")
+    needed = tiles.select("tile", "component", "node", "label", "size", "shingles")
+    return needed.groupBy("tile").applyInPandas(compare, "u bigint, v bigint")
+
+
+def similar_pairs(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (u, v) between nodes that connect every two similar sets."""
+    partners = checkpoint_table(_possible_partners(sets, percent), "ngram-partners")
+    candidates = checkpoint_table(_candidate_sets(docs, partners, n, percent), "ngram-sets")
+    groups = _groups(candidates)
+    rows = _grouped_sets(candidates, groups, percent)
+    bundles = groups.count() // BLOCK * 4 + 8
+    if groups.groupBy("component").count().where(F.col("count") > BLOCK).isEmpty():
+        return _links(_first_tiles(rows.where("blocks = 1"), bundles), percent)
+    rows = checkpoint_table(rows, "ngram-groups")
+    links = checkpoint_table(_links(_first_tiles(rows, bundles), percent), "ngram-links")
+    remaining = _remaining_tiles(rows.where("blocks > 1"), connected_components(links))
+    return links.unionByName(_links(remaining, percent))
 
 
 def _linked_rows(docs: DataFrame, n: int, percent: int, *ids: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from odd_texts import ODD_TEXTS
 
@@ -71,3 +72,25 @@ def test_rows_with_repeated_or_missing_ids_are_told_apart(spark, prose):
     assert kept == sorted([rows[0], rows[2], *rows[4:6], *rows[7:]], key=str)
     linked = {r["component_id"] for r in ngram_join.link_documents(docs.where("doc_id is null or doc_id = 1")).collect()}
     assert linked == {1, None}
+
+
+def test_tiles_of_one_large_cluster_grow_with_its_size(spark, monkeypatch):
+    """Sets of 100 shingles that differ in one each, and one set in the group that is unlike them."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 50)
+
+    def compared_rows(members):
+        sets = [np.arange(100, dtype=np.uint64) for _ in range(members)]
+        for i, s in enumerate(sets):
+            s[-1] = 1000 + i
+        sets.append(np.arange(500, 600, dtype=np.uint64))
+        found = [(7, i, i, 100, s.tobytes(), len(sets) // 50 + 1, 40) for i, s in enumerate(sets)]
+        rows = spark.createDataFrame(found, "component long, node long, label long, size long, shingles binary, blocks long, band long")
+        first = ngram_join._first_tiles(rows, 8)
+        components = ngram_join.connected_components(ngram_join._links(first, 90))
+        assert {r["node"] for r in components.collect()} == set(range(members))
+        assert components.select("component").distinct().count() == 1
+        remaining = ngram_join._remaining_tiles(rows, components)
+        assert ngram_join._links(remaining, 90).isEmpty()
+        return first.count() + remaining.count()
+
+    assert compared_rows(2000) < 2.2 * compared_rows(1000)
