@@ -10,7 +10,8 @@ The corpus is read once.  Token pairs go to buckets by word, packed as arrays, a
 pass over a bucket counts its pairs and scores their occurrences.  It leaves three
 tables: sums per document, sums per context (from which the backoff weights follow), and
 the occurrences that back off, which meet their context's weight in a join.  Frequent
-words are found over all texts beforehand, counted, and spread over all buckets.
+words and pairs are found over all texts beforehand and counted.  A frequent word is
+spread over all buckets by predecessor, a frequent pair by batch of documents.
 
 Null texts are empty and hold the end token alone.  Repeated rows count as often as they
 occur.  Without training rows every word is unknown.  An empty table gives an empty result.
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +29,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -45,10 +47,17 @@ COUNTS = ["once", "twice", "three", "four", "five"]
 
 
 class Frequent(NamedTuple):
-    """Hashes of frequent words (sorted) with their training counts; the size of the training texts and of all."""
+    """Hashes of frequent words and pairs (sorted) with their training counts; the size of the training texts and of all.
+
+    ``before`` and ``followers`` have each pair's first word and the training count of its second.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
+    pairs: np.ndarray
+    pair_counts: np.ndarray
+    before: np.ndarray
+    followers: np.ndarray
     train_tokens: int
     all_tokens: int
 
@@ -98,30 +107,67 @@ def _candidates(docs: DataFrame) -> tuple[list[bytes], int]:
     return sorted(bytes(r["word"]) for r in top if r["word"] is not None and r["n"] >= share * total), total
 
 
+def _pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return word ^ (before * np.uint64(0x9E3779B97F4A7C15))
+
+
 def frequent_words(docs: DataFrame) -> Frequent:
-    """Exact training counts of the words that make up a large share of all texts.
+    """Exact training counts of the words and pairs that make up a large share of all texts.
 
-    ``docs`` has text and held_out.
+    ``docs`` has text and held_out.  Both words of a frequent pair are frequent too, so only
+    pairs of these are counted.
     """
     words, total = _candidates(docs)
+    # Positions: 0 for all other words, then the frequent ones, the end and the start.
+    size, places = len(words) + 3, {w: i for i, w in enumerate(words, 1)}
+    end, start = size - 2, size - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, tokens, texts = np.zeros(len(words), np.int64), 0, 0
+        found = np.zeros((2, size * size), np.int64)  # by held_out
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                seen = Counter(_words(text))
-                totals += np.fromiter(map(seen.__getitem__, words), np.int64, len(words))
-                tokens += seen.total() + 1
-                texts += 1
-        values = [*totals.tolist(), texts, tokens]
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), pa.array(values, pa.int64())], ["i", "n"])
-
-    counted = docs.where("not held_out").select("text").mapInArrow(count, "i int, n bigint").groupBy("i").agg(F.sum("n").alias("n"))
-    totals = {r["i"]: r["n"] for r in counted.collect()}
-    hashes = np.append(_hash(words), END)
-    counts = np.array([totals.get(i, 0) for i in range(len(hashes))], np.int64)
-    order = np.argsort(hashes)
-    return Frequent(hashes[order], counts[order], totals.get(len(hashes), 0), total)
+            for held, text in zip(batch.column("held_out").to_pylist(), batch.column("text"), strict=True):
+                split = _words(text.as_py())
+                line = np.empty(len(split) + 2, np.int64)
+                line[0], line[-1] = start, end
+                line[1:-1] = np.fromiter(map(places.get, split, repeat(0)), np.int64, len(split))
+                np.add.at(found[int(held)], line[:-1] * size + line[1:], 1)
+        learned, every = found[0].reshape(size, size), found.sum(0).reshape(size, size)
+        before, word = np.nonzero(every[1:, 1:])
+        before, word = before + 1, word + 1
+        # Rows without a first word have the counts of the second alone.
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([*[-1] * size, *before.tolist()], pa.int32()),
+                pa.array([*range(size), *word.tolist()], pa.int32()),
+                pa.array(np.concatenate([learned.sum(0), learned[before, word]])),
+                pa.array(np.concatenate([every.sum(0), every[before, word]])),
+            ],
+            ["before", "word", "learned", "every"],
+        )
+
+    counted = docs.select("text", "held_out").mapInArrow(count, "before int, word int, learned bigint, every bigint")
+    summed = counted.groupBy("before", "word").agg(F.sum("learned").alias("learned"), F.sum("every").alias("every"))
+    # Few pairs can have the share, as each of them takes as much of the texts.
+    rows = summed.where((F.col("before") < 0) | (F.col("every") >= FREQUENT_SHARE * total)).collect()
+    totals = np.zeros(size, np.int64)
+    for r in rows:
+        if r["before"] < 0:
+            totals[r["word"]] = r["learned"]
+    hashes = np.concatenate([[np.uint64(0)], _hash(words), [END, START]])
+    pairs = np.array([(r["before"], r["word"], r["learned"]) for r in rows if r["before"] >= 0], np.int64).reshape(-1, 3)
+    keys = _pair_hash(hashes[pairs[:, 0]], hashes[pairs[:, 1]])
+    pairs = pairs[np.argsort(keys)]
+    order = 1 + np.argsort(hashes[1:start])
+    return Frequent(
+        hashes[order],
+        totals[order],
+        np.sort(keys),
+        pairs[:, 2],
+        hashes[pairs[:, 0]],
+        totals[pairs[:, 1]],
+        int(totals.sum()),
+        total,
+    )
 
 
 def _runs(*sorted_keys: np.ndarray) -> np.ndarray:
@@ -131,9 +177,12 @@ def _runs(*sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _frequent(words: np.ndarray, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(frequent.hashes, words), len(frequent.hashes) - 1)
-    return frequent.hashes[at] == words, frequent.counts[at]
+def _known(keys: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are among the sorted hashes, and their counts, which mean nothing for the others."""
+    if not len(hashes):
+        return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
+    return hashes[at] == keys, counts[at]
 
 
 def pair_buckets(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame:
@@ -154,8 +203,12 @@ def pair_buckets(docs: DataFrame, frequent: Frequent, buckets: int) -> DataFrame
                 place = np.repeat(2 * np.arange(len(tokens)) + held, sizes).astype("<u2")
                 before = np.concatenate([t[:-1] for t in tokens])
                 word = np.concatenate([t[1:] for t in tokens])
-                spread = np.where(_frequent(word, frequent)[0], before, np.uint64(0))
-                bucket = ((word ^ (spread * np.uint64(0x9E3779B97F4A7C15))) >> np.uint64(20)) % np.uint64(buckets)
+                by_pair = np.flatnonzero(_known(word, frequent.hashes, frequent.counts)[0])
+                key = word.copy()
+                key[by_pair] = _pair_hash(before[by_pair], word[by_pair])
+                by_batch = by_pair[_known(key[by_pair], frequent.pairs, frequent.pair_counts)[0]]
+                key[by_batch] = _pair_hash(np.uint64([name + 1]), key[by_batch])
+                bucket = (key >> np.uint64(20)) % np.uint64(buckets)
                 order = np.lexsort((before, word, bucket))
                 bucket, word, before, place = bucket[order], word[order], before[order], place[order]
                 starts = _runs(bucket)
@@ -226,8 +279,12 @@ def count_bucket(rows: pa.Table, frequent: Frequent) -> pa.Table:
     pair_count, word_count = np.empty_like(learned), np.empty_like(learned)
     pair_count[order] = np.repeat(pair_counts, np.diff(pairs, append=len(order)))
     word_count[order] = np.repeat(word_counts, np.diff(words, append=len(order)))
-    is_frequent, known = _frequent(word, frequent)
+    is_frequent, known = _known(word, frequent.hashes, frequent.counts)
     word_count = np.where(is_frequent, known, word_count)
+    # Frequent pairs lie in many buckets; what they add to totals and contexts is counted once, outside.
+    common, known = _known(_pair_hash(before, word), frequent.pairs, frequent.pair_counts)
+    pair_count = np.where(common, known, pair_count)
+    pair_counts = np.where(common[order][pairs], 0, pair_counts)
     rare = word_counts[~is_frequent[order][words]]
     totals = [int((rare > 0).sum()), int((rare == 1).sum()), *[int((pair_counts == r).sum()) for r in range(1, DISCOUNTED + 2)]]
 
@@ -291,6 +348,15 @@ def discounts(pairs_by_count: list[int]) -> list[float]:
     return out
 
 
+def frequent_contexts(spark: SparkSession, frequent: Frequent) -> DataFrame:
+    """What the frequent pairs seen in training add to their contexts."""
+    rows = zip(frequent.before.view(np.int64).tolist(), frequent.followers.tolist(), frequent.pair_counts.tolist(), strict=True)
+    return spark.createDataFrame(
+        [(v, followers, *[int(n == r) for r in range(1, DISCOUNTED + 1)]) for v, followers, n in rows if n],
+        ", ".join(f"{c} bigint" for c in ("context", "followers", *COUNTS)),
+    )
+
+
 def _document_sums(rows: pd.DataFrame) -> pd.DataFrame:
     """Adds up the buckets' sums for the documents of one batch."""
     ids = next(x for x in rows["ids"] if x is not None)
@@ -326,11 +392,12 @@ def score_texts(docs: DataFrame, held_out: Column, buckets: int | None = None) -
     found = {r["i"]: r["n"] for r in totals.collect()}
     n = max(1, frequent.train_tokens)
     vocabulary = found.get(0, 0) + int((frequent.counts > 0).sum())
-    discount = discounts([found.get(r + 1, 0) for r in range(1, DISCOUNTED + 2)])
+    discount = discounts([found.get(r + 1, 0) + int((frequent.pair_counts == r).sum()) for r in range(1, DISCOUNTED + 2)])
     unseen = min(0.5, max(found.get(1, 0), 1) / n)  # probability of all unknown words together
 
     freed = sum((F.sum(c) * r * (1 - d) for r, (c, d) in enumerate(zip(COUNTS, discount, strict=True), 1)), F.lit(1.0))
-    weights = table.where("kind = 'context'").groupBy("context").agg(
+    contexts = table.where("kind = 'context'").select("context", "followers", *COUNTS).union(frequent_contexts(spark, frequent))
+    weights = contexts.groupBy("context").agg(
         (F.log10(freed) - F.log10(1 - F.sum("followers") * ((1 - unseen) / n))).alias("weight")
     )
     backoff = table.where("kind = 'backoff'").groupBy("context", "batch", "place").agg(F.count("*").alias("times"))

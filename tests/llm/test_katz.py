@@ -101,3 +101,14 @@ def test_frequent_words_are_found_wherever_they_stand(spark):
     expected = {xxhash.xxh3_64_intdigest(w): 1500 for w in (b"der", b"hund", b"the", b"dog")}
     assert counts == expected | {int(katz.END): len(texts)}
     assert found.train_tokens == sum(len(t.split()) + 1 for t in texts)
+
+
+def test_a_frequent_pair_is_spread_over_the_buckets(make_docs, prose, monkeypatch):
+    monkeypatch.setattr(katz, "BATCH_DOCS", 10)
+    texts = [t + " of the" * 60 for t in prose(400, 20)]
+    docs = make_docs(texts).withColumn("held_out", F.lit(False))
+    frequent = katz.frequent_words(docs)
+    assert frequent.pair_counts.max() == 400 * 60
+    packed = katz.pair_buckets(docs, frequent, 8)
+    sizes = [r["n"] for r in packed.groupBy("bucket").agg(F.sum(F.length("places") / 2).alias("n")).collect()]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
