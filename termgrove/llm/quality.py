@@ -1,9 +1,9 @@
 """Quality rules as a short-circuit cascade, ordered by measured rejection per cost.
 
-Every document gets its text statistics.  A document then fails at the first rule
-that rejects it and later rules are not evaluated for it (``CASE WHEN`` stops at the
-first match).  The order of the rules is chosen on a bounded sample, so it changes
-the running time and the reported rule, never which documents are kept.
+A document fails at the first rule that rejects it, and later rules are not evaluated for
+it (``CASE WHEN`` stops at the first match), nor the statistics that only they need.  The
+order of the rules is chosen on a bounded sample, so it changes the running time, never
+which documents are kept.
 
 Null texts count as empty and fail, as do texts under ten words.  Repeated rows and
 ties are judged row by row; an empty table gives an empty result.
@@ -12,7 +12,7 @@ ties are judged row by row; an empty table gives an empty result.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,22 +26,35 @@ SAMPLE_ROWS = 1000
 SAMPLE_TEXT_CHARS = 20_000
 
 
+# Finds a statistic of the text by its name in STATISTICS.
+Lookup = Callable[[str], Column]
+
+
 @dataclass(frozen=True)
 class Rule:
-    """``rejects`` is a SQL condition over ``text`` and the columns of :func:`text_statistics`."""
+    """``rejects`` makes the condition under which a text fails, from the statistics that it looks up."""
 
     name: str
-    rejects: str
+    rejects: Callable[[Lookup], Column]
+
 
+def _found(pattern: str) -> Callable[[Lookup], Column]:
+    """Texts with more matches of a pattern than half their words."""
+    return lambda of: F.regexp_count(of("text"), F.lit(pattern)) > 0.5 * of("n_words")
 
+
+BASE = (
+    Rule("too_short", lambda of: of("n_words") < 10),
+    Rule("repetition", lambda of: 100 * of("n_repeat_words") > 20 * of("n_words")),
+)
 RULES = (
-    Rule("symbols", "n_symbols > 0.1 * n_words"),
-    Rule("duplicate_lines", "n_dup_lines > 0.5 * n_lines"),
-    Rule("word_length", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
-    Rule("capitals", r"regexp_count(text, '\\p{Lu}{2,}') > 0.5 * n_words"),
-    Rule("few_letters", r"regexp_count(text, '\\p{L}+') < 0.5 * n_words"),
-    Rule("exclamations", "regexp_count(text, '!') > 0.5 * n_words"),
-    Rule("placeholder", "contains(lower(text), 'lorem ipsum')"),
+    Rule("symbols", lambda of: of("n_symbols") > 0.1 * of("n_words")),
+    Rule("duplicate_lines", lambda of: of("n_dup_lines") > 0.5 * of("n_lines")),
+    Rule("word_length", lambda of: ~of("word_chars").between(2 * of("n_words"), 15 * of("n_words"))),
+    Rule("capitals", _found(r"\p{Lu}{2,}")),
+    Rule("few_letters", lambda of: F.regexp_count(of("text"), F.lit(r"\p{L}+")) < 0.5 * of("n_words")),
+    Rule("exclamations", _found("!")),
+    Rule("placeholder", lambda of: F.contains(F.lower(of("text")), F.lit("lorem ipsum"))),
 )
 
 
@@ -87,68 +100,79 @@ def _repeated_words(words: Column) -> Column:
     return let(words, of_words).cast("long")
 
 
-def text_statistics(text: Column) -> Column:
-    """Struct of word, symbol and repetition counts of a text."""
-    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    symbols = F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long")
-    return let(
-        F.struct(word_list(text).alias("w"), lines.alias("l")),
-        lambda t: F.struct(
-            F.size(t["w"]).cast("long").alias("n_words"),
-            F.length(F.array_join(t["w"], "")).cast("long").alias("word_chars"),
-            symbols.alias("n_symbols"),
-            F.size(t["l"]).cast("long").alias("n_lines"),
-            (F.size(t["l"]) - F.size(F.array_distinct(t["l"]))).cast("long").alias("n_dup_lines"),
-            _repeated_words(t["w"]).alias("n_repeat_words"),
-        ),
-    )
+def _lines(text: Column) -> Column:
+    return F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
 
 
-def with_statistics(docs: DataFrame, *columns: Column) -> DataFrame:
-    return docs.select(*columns, whole_text().alias("text"), text_statistics(whole_text()).alias("s")).select(
-        *[F.col(c) for c in docs.select(*columns).columns], "text", "s.*"
-    )
+# Each statistic from a struct of the text and its words.
+STATISTICS: dict[str, Callable[[Column], Column]] = {
+    "text": lambda t: t["text"],
+    "n_words": lambda t: F.size(t["words"]).cast("long"),
+    "word_chars": lambda t: F.length(F.array_join(t["words"], "")).cast("long"),
+    "n_symbols": lambda t: F.regexp_count(t["text"], F.lit(r"[#*$%&|<>]")).cast("long"),
+    "n_lines": lambda t: F.size(_lines(t["text"])).cast("long"),
+    "n_dup_lines": lambda t: let(_lines(t["text"]), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+    "n_repeat_words": lambda t: _repeated_words(t["words"]),
+}
+
+
+def _of_text(body: Callable[[Column], Column]) -> Column:
+    return let(whole_text(), lambda x: let(F.struct(x.alias("text"), word_list(x).alias("words")), body))
+
+
+def first_rejection(rules: Sequence[Rule], of: Lookup) -> Column:
+    """Name of the first rule that rejects the text, else null; later rules are not evaluated."""
+    cascade = F.when(F.lit(False), F.lit(""))
+    for rule in rules:
+        cascade = cascade.when(rule.rejects(of), F.lit(rule.name))
+    return cascade
 
 
-BASE_FAILED = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
+def _lazily(rules: Sequence[Rule]) -> Column:
+    """The cascade over the text itself: a statistic is computed when a rule first asks for it."""
+    return _of_text(lambda t: first_rejection(rules, lambda name: STATISTICS[name](t)))
 
 
-def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
+def order_rules(docs: DataFrame, rules: Sequence[Rule] = (*BASE, *RULES), sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Rules by rejected documents per second, measured on up to ``sample_rows`` texts.
 
-    The sample holds texts of at most 20,000 characters, so its size is bounded.
+    The sample is spread over the whole table by a hash of doc_id.  It holds texts of at
+    most 20,000 characters, so its size is bounded.
     """
     spark = docs.sparkSession
-    texts = docs.select("text").where(F.length("text") <= SAMPLE_TEXT_CHARS).limit(sample_rows).collect()
+    short = docs.where(F.length("text") <= SAMPLE_TEXT_CHARS)
+    texts = short.select("text", F.xxhash64("doc_id").alias("h")).orderBy("h").limit(sample_rows).select("text").collect()
     if not texts:
         return list(rules)
-    sample = checkpoint_table(with_statistics(spark.createDataFrame(texts, "text string").coalesce(1)), "rule-sample")
+    sample = checkpoint_table(spark.createDataFrame(texts, "text string").coalesce(1), "rule-sample")
 
-    def timed(condition: str) -> tuple[float, int]:
+    def timed(rule: Rule) -> tuple[float, int]:
         began = time.perf_counter()
-        rejected = sample.select(F.count_if(F.expr(condition)), F.sum(F.length("text"))).first()[0]
+        rejected = sample.select(F.count(_lazily([rule]))).first()[0]
         return time.perf_counter() - began, rejected
 
-    timed("false")
-    idle = min(timed("false")[0] for _ in range(2))
+    # What every rule needs, the words, is no cost of any one of them.
+    nothing = Rule("nothing", lambda of: of("n_words") < 0)
+    timed(nothing)
+    idle = min(timed(nothing)[0] for _ in range(2))
     score = {}
     for rule in rules:
-        runs = [timed(rule.rejects) for _ in range(2)]
+        runs = [timed(rule) for _ in range(2)]
         score[rule.name] = runs[0][1] / max(min(s for s, _ in runs) - idle, 1e-3)
     return sorted(rules, key=lambda r: -score[r.name])
 
 
-def _first_rejection(rules: Sequence[Rule]) -> Column:
-    cascade = F.when(F.expr(BASE_FAILED), F.lit("base"))
-    for rule in rules:
-        cascade = cascade.when(F.expr(rule.rejects), F.lit(rule.name))
-    return cascade
-
-
 def judge(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """One row per document: its statistics, whether it is kept, and the rule that rejected it."""
-    ordered = order_rules(docs) if rules is None else rules
-    judged = with_statistics(docs, F.col("doc_id")).withColumn("rejected_by", _first_rejection(ordered))
+    """One row per document: its statistics, whether it is kept, and the rule that rejected it.
+
+    The measured order decides; the reported rule is the first in listed order, so that
+    it is the same in every run.
+    """
+    listed = (*BASE, *(RULES if rules is None else rules))
+    ordered = order_rules(docs, listed) if rules is None else listed
+    statistics = _of_text(lambda t: F.struct(*[value(t).alias(name) for name, value in STATISTICS.items()]))
+    judged = docs.select("doc_id", statistics.alias("s")).select("doc_id", "s.*")
+    judged = judged.withColumn("kept", first_rejection(ordered, F.col).isNull())
     return judged.select(
         "doc_id",
         "n_words",
@@ -156,17 +180,15 @@ def judge(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        F.expr(BASE_FAILED).alias("base_failed"),
-        F.isnull("rejected_by").alias("kept"),
-        "rejected_by",
+        first_rejection(BASE, F.col).isNotNull().alias("base_failed"),
+        "kept",
+        F.when(~F.col("kept"), first_rejection(listed, F.col)).alias("rejected_by"),
     )
 
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """The documents that every rule accepts, with their columns unchanged."""
-    ordered = order_rules(docs) if rules is None else rules
-    return (
-        with_statistics(docs, F.struct("*").alias("row"))
-        .where(_first_rejection(ordered).isNull())
-        .select("row.*")
-    )
+    """The documents that every rule accepts, with their columns unchanged.
+
+    Statistics that only later rules need are not computed for rejected documents.
+    """
+    return docs.where(_lazily(order_rules(docs) if rules is None else (*rules, *BASE)).isNull())
