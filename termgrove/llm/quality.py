@@ -154,11 +154,11 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = (*BASE, *RULES), sample
     # What every rule needs, the words, is no cost of any one of them.
     nothing = Rule("nothing", lambda of: of("n_words") < 0)
     timed(nothing)
-    idle = min(timed(nothing)[0] for _ in range(2))
+    idle, _ = timed(nothing)
     score = {}
     for rule in rules:
-        runs = [timed(rule) for _ in range(2)]
-        score[rule.name] = runs[0][1] / max(min(s for s, _ in runs) - idle, 1e-3)
+        seconds, rejected = timed(rule)
+        score[rule.name] = rejected / max(seconds - idle, 1e-3)
     return sorted(rules, key=lambda r: -score[r.name])
 
 
