@@ -140,8 +140,9 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = (*BASE, *RULES), sample
     most 20,000 characters, so its size is bounded.
     """
     spark = docs.sparkSession
-    short = docs.where(F.length("text") <= SAMPLE_TEXT_CHARS)
-    texts = short.select("text", F.xxhash64("doc_id").alias("h")).orderBy("h").limit(sample_rows).select("text").collect()
+    every = max(1, docs.count() // sample_rows)
+    chosen = (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0) & (F.length("text") <= SAMPLE_TEXT_CHARS)
+    texts = docs.where(chosen).select("text").limit(sample_rows).collect()
     if not texts:
         return list(rules)
     sample = checkpoint_table(spark.createDataFrame(texts, "text string").coalesce(1), "rule-sample")
