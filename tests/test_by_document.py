@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from termgrove.operators import by_document
+from termgrove.operators import asof, by_document
 from termgrove.operators import search as S
 
 
@@ -40,3 +40,16 @@ def test_best_documents_equal_those_of_all_candidates(corpus, sliced):
         one_pass = S.search_top_k(postings, texts, queries, k=3, facet=facet)
         joined = S.search_top_k(postings, texts, queries, k=3, facet=facet, max_phrases=None)
         assert sorted(one_pass.collect()) == sorted(joined.collect())
+
+
+def test_dated_queries_match_the_files_of_their_time(spark):
+    rng = random.Random(5)
+    words = [f"w{chr(97 + i)}" for i in range(8)]
+    texts = spark.createDataFrame([(i, " ".join(rng.choices(words, k=rng.randint(1, 12)))) for i in range(80)], "file_id bigint, text string")
+    spans = [(i, f"d{i % 25}", a, a + rng.randint(1, 60) if i % 3 else None) for i in range(80) for a in [rng.randint(0, 60)]]
+    periods = spark.createDataFrame(spans, "file_id bigint, doc string, a bigint, b bigint").selectExpr(
+        "file_id", "doc", "timestamp_seconds(a) shown_from", "timestamp_seconds(b) shown_until")
+    queries = spark.createDataFrame([(i, " ".join(rng.choices(words, k=rng.randint(1, 3))), rng.randint(0, 99)) for i in range(50)],
+                                    "query_id bigint, query string, t bigint").selectExpr("query_id", "query", "timestamp_seconds(t) submitted_at")
+    one_pass, joined = (asof.search_as_of(texts, periods, queries, 3, way).collect() for way in (True, False))
+    assert sorted(one_pass) == sorted(joined) and one_pass
