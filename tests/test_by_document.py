@@ -8,6 +8,7 @@ import pytest
 
 from termgrove.operators import asof, by_document
 from termgrove.operators import search as S
+from termgrove.plans import searching
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +54,12 @@ def test_dated_queries_match_the_files_of_their_time(spark):
                                     "query_id bigint, query string, t bigint").selectExpr("query_id", "query", "timestamp_seconds(t) submitted_at")
     one_pass, joined = (asof.search_as_of(texts, periods, queries, 3, way).collect() for way in (True, False))
     assert sorted(one_pass) == sorted(joined) and one_pass
+
+
+@pytest.mark.parametrize("job", ["search_porter"])
+def test_searches_join_no_candidates(spark, small_dir, monkeypatch, job):
+    def join(*_, **__):
+        raise AssertionError("all candidates were joined")
+
+    monkeypatch.setattr(S, "match_candidates", join)
+    assert getattr(searching, job)(spark, small_dir).count() > 0
