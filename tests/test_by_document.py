@@ -56,7 +56,8 @@ def test_dated_queries_match_the_files_of_their_time(spark):
     assert sorted(one_pass) == sorted(joined) and one_pass
 
 
-@pytest.mark.parametrize("job", ["search_porter", "search_saved_index", "search_phrase_keep_stop_words", "search_excerpts"])
+@pytest.mark.parametrize("job", ["search_porter", "search_saved_index", "search_phrase_keep_stop_words", "search_excerpts",
+                                 "search_imported_index"])
 def test_searches_join_no_candidates(spark, small_dir, monkeypatch, job):
     def join(*_, **__):
         raise AssertionError("all candidates were joined")
