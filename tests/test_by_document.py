@@ -57,7 +57,7 @@ def test_dated_queries_match_the_files_of_their_time(spark):
 
 
 @pytest.mark.parametrize("job", ["search_porter", "search_saved_index", "search_phrase_keep_stop_words", "search_excerpts",
-                                 "search_imported_index", "search_top5_by_dataset", "search_all_terms"])
+                                 "search_imported_index", "search_top5_by_dataset", "search_all_terms", "score_documents"])
 def test_searches_join_no_candidates(spark, small_dir, monkeypatch, job):
     def join(*_, **__):
         raise AssertionError("all candidates were joined")
