@@ -64,3 +64,24 @@ def test_searches_join_no_candidates(spark, small_dir, monkeypatch, job):
 
     monkeypatch.setattr(S, "match_candidates", join)
     assert getattr(searching, job)(spark, small_dir).count() > 0
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """As with large tables: many shuffle partitions, and no side small enough to be broadcast unasked."""
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("sliced", [False, True])
+def test_no_more_best_lists_than_cores(spark, corpus, many_partitions, sliced):
+    index, _, queries = corpus
+    groups, _ = S.signature_groups(S.query_signatures(queries))
+    facet = S.F.substring_index("doc", "/", 1) if sliced else None
+    best = by_document.match_documents(index, None, groups, k=3, facet=facet)
+    assert best.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
