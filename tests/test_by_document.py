@@ -85,3 +85,11 @@ def test_no_more_best_lists_than_cores(spark, corpus, many_partitions, sliced):
     facet = S.F.substring_index("doc", "/", 1) if sliced else None
     best = by_document.match_documents(index, None, groups, k=3, facet=facet)
     assert best.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_matches_reach_their_queries_without_a_shuffle(spark, many_partitions):
+    matches = spark.createDataFrame([(1, "a"), (1, "b"), (2, "b")], "sig_id bigint, doc string")
+    members = spark.createDataFrame([(1, 1), (2, 2), (3, 1)], "query_id bigint, sig_id bigint")
+    found = S.fan_out(matches, members)
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.select("query_id", "doc").collect())) == [(1, "a"), (1, "b"), (2, "b"), (3, "a"), (3, "b")]
