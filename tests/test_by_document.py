@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from termgrove.operators import asof, by_document
+from termgrove.operators import asof, boolean, by_document
 from termgrove.operators import search as S
 from termgrove.plans import searching
 
@@ -93,3 +93,12 @@ def test_matches_reach_their_queries_without_a_shuffle(spark, many_partitions):
     found = S.fan_out(matches, members)
     assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, found.select("query_id", "doc").collect())) == [(1, "a"), (1, "b"), (2, "b"), (3, "a"), (3, "b")]
+
+
+def test_boolean_matches_stay_with_their_document(spark, many_partitions):
+    index = spark.createDataFrame([("sun", "a", 1), ("sea", "a", 1), ("sun", "b", 2), ("sky", "c", 1)], "term string, doc string, tf bigint")
+    queries = spark.createDataFrame([(1, "sun AND sea"), (2, "sun OR sky"), (3, "sun AND NOT sea"), (4, "sun OR sky")], "query_id bigint, expression string")
+    found = boolean.search_boolean(index, queries)
+    assert "hashpartitioning(group_id" not in found._jdf.queryExecution().executedPlan().toString()
+    either = [(q, d) for q in (2, 4) for d in "abc"]
+    assert sorted(map(tuple, found.collect())) == sorted([(1, "a"), (3, "b"), *either])
