@@ -7,8 +7,8 @@ weight spreads exactly what the discounts have freed, and one reserved event, ov
 words not seen there, so each context sums to one.
 
 The corpus is read once.  Token pairs go to buckets by word, packed as arrays, and one
-pass over a bucket counts its pairs and scores their occurrences.  It leaves three
-tables: sums per document, sums per context (from which the backoff weights follow), and
+pass over a bucket counts its pairs and scores their occurrences.  It leaves one table of
+sums per document, sums per context (from which the backoff weights follow), and
 the occurrences that back off, which meet their context's weight in a join.  Frequent
 words and pairs are found over all texts beforehand and counted.  A frequent word is
 spread over all buckets by predecessor, a frequent pair by batch of documents.
@@ -385,7 +385,8 @@ def score_texts(docs: DataFrame, held_out: Column, buckets: int | None = None) -
     buckets = buckets or max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), frequent.all_tokens // TOKENS_PER_BUCKET)
     path, columns = new_work_dir(spark, "katz"), from_arrow_schema(COUNTED)
     counted = pair_buckets(rows, frequent, buckets).groupBy("bucket").applyInArrow(lambda b: count_bucket(b, frequent), columns)
-    counted.write.partitionBy("kind").parquet(path)
+    # Not partitioned by kind: that would sort all rows in memory and start four files per task.
+    counted.write.parquet(path)
     table = spark.read.schema(columns).parquet(path)
 
     totals = table.where("kind = 'total'").select(F.posexplode("totals").alias("i", "n")).groupBy("i").agg(F.sum("n").alias("n"))

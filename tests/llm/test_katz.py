@@ -112,3 +112,11 @@ def test_a_frequent_pair_is_spread_over_the_buckets(make_docs, prose, monkeypatc
     packed = katz.pair_buckets(docs, frequent, 8)
     sizes = [r["n"] for r in packed.groupBy("bucket").agg(F.sum(F.length("places") / 2).alias("n")).collect()]
     assert len(sizes) == 8 and max(sizes) < sum(sizes) / 3
+
+
+def test_each_task_writes_its_counts_to_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(katz, "new_work_dir", lambda *_: str(tmp_path / "counts"))
+    docs = spark.createDataFrame([(i, f"a b{i % 3} c{i}") for i in range(40)], "doc_id bigint, text string")
+    assert katz.score_texts(docs, F.col("doc_id") % 7 == 2).count() == 40
+    writers = [p.name.split("-")[1] for p in (tmp_path / "counts").rglob("part-*.parquet")]
+    assert writers and len(writers) == len(set(writers))
