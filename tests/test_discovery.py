@@ -113,6 +113,10 @@ def test_many_passages_of_one_text_are_cut_in_lists(spark, monkeypatch):
     assert collect(cut) == {("p", i, n, want[i - 1]) for i in range(1, 6) for n in range(4)}
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def near(texts, queries, n):
     want = set()
     for query_id, query in queries:
@@ -132,13 +136,19 @@ def test_search_near(spark, folder):
     assert collect(searching.search_near(spark, folder)) == want
 
 
-def test_near_with_repeated_and_wide_places(spark):
+def test_near_with_repeated_and_wide_places(spark, monkeypatch):
     rng = random.Random(4)
     texts = [(f"p{i}", " ".join(rng.choices(["cloud", "Clouds", "rain", "the", "sun", "others", "fog"], k=rng.randrange(40)))) for i in range(60)]
     queries = [(1, "cloud rain"), (2, "rain rain"), (3, "sun CLOUDS rain fog"), (4, "rain clouds"), (5, None), (6, "the sun"), (7, "rain other"), (8, "none cloud")]
     for n in (2, 4, 9):
         got = passages.search_near(spark.createDataFrame(texts, "path string, text string"), spark.createDataFrame(queries, "query_id bigint, query string"), n)
         assert collect(got) == near(texts, queries, n)
+        assert "Window" not in plan_of(got)  # only matches leave the task that reads the text
+        for name, value in (("PLACES", 5), ("MAX_QUERY_TERMS", 0)):  # a few sets at a time; too many sets for the tasks
+            with monkeypatch.context() as limited:
+                limited.setattr(passages, name, value)
+                again = passages.search_near(spark.createDataFrame(texts, "path string, text string"), spark.createDataFrame(queries, "query_id bigint, query string"), n)
+                assert collect(again) == near(texts, queries, n)
 
 
 # Wildcards
@@ -174,7 +184,7 @@ def random_expression(rng, depth=4):
     return (f"( {a} )", x) if kind == "()" else (f"({a}) {kind} ({b})", f"({x} {kind.lower()} {y})")
 
 
-def test_boolean_expressions(spark, make_index):
+def test_boolean_expressions(spark, make_index, monkeypatch):
     rng = random.Random(8)
     postings = {(t, f"d{i}"): 1 for i in range(25) for t in rng.sample(["cloud", "rain", "sun", "fog", "snow"], rng.randint(1, 4))}
     held = defaultdict(set)
