@@ -196,6 +196,12 @@ def test_boolean_expressions(spark, make_index, monkeypatch):
     table = spark.createDataFrame([(i, e) for i, (e, _) in enumerate(made)], "query_id bigint, expression string")
     want = {(i, d) for i, (_, rule) in enumerate(made) for d, h in held.items() if eval(rule, {"h": h})}
     assert collect(boolean.search_boolean(make_index(postings), table)) == want
+    plain = table.where("expression not like '%NOT%'")
+    found = boolean.search_boolean(make_index(postings), plain)
+    assert collect(found) == {(i, d) for i, d in want if "NOT" not in made[i][0]}
+    assert not re.search(r"keys=\[group_id#\d+L?, doc", plan_of(found))  # no pairs of expressions and documents but matches
+    monkeypatch.setattr(boolean, "MAX_QUERY_TERMS", 0)  # too many expressions for the tasks
+    assert collect(boolean.search_boolean(make_index(postings), table)) == want
 
 
 @pytest.mark.parametrize("expression, message", [
