@@ -29,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from termgrove.functions.stemming import stem_column
 from termgrove.functions.text import base_name, decode_utf8_lenient
 from termgrove.operators.postings import STEMMED, Profile, token_stream
-from termgrove.session import broadcast_if_bounded
+from termgrove.session import broadcast_if_bounded, write_table
 
 VERSION_COLUMNS = ("path", "file_id", "modified_at")
 
@@ -67,7 +67,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: str, profile: Profile =
         cand = cand.join(s, "path", "left").where(
             F.col("s").isNull() | (F.struct(F.col("modified_at"), F.col("file_id")) > F.col("s"))).drop("s")
     vdir = f"{store}/versions/batch_id={batch_id}"
-    cand.select(*VERSION_COLUMNS, "n_copies").write.mode("overwrite").parquet(vdir)
+    write_table(cand.select(*VERSION_COLUMNS, "n_copies"), vdir)
     accepted = spark.read.parquet(vdir)
     docs = rows.select("path", "file_id", decode_utf8_lenient("content").alias("text"))
     toks = token_stream(docs, ["path", "file_id"], "text", profile.tokenizer)
@@ -79,7 +79,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: str, profile: Profile =
     postings = counted.join(winners, ["path", "file_id"]).select(
         "term", "path", base_name("path").alias("doc"),
         (F.col("n") / F.col("n_copies")).cast("bigint").alias("tf"), "file_id")
-    postings.write.mode("overwrite").parquet(f"{store}/postings/batch_id={batch_id}")
+    write_table(postings, f"{store}/postings/batch_id={batch_id}")
 
 
 def current_postings(spark: SparkSession, store: str) -> DataFrame:
